@@ -1,0 +1,23 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension up to this many rows is shipped to every task instead of
+# shuffling the fact side; beyond it the join stays a shuffle join.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The bound is checked with a ``limit(max_rows + 1).count()`` action, which
+    stops reading as soon as the bound is exceeded.  Larger inputs are returned
+    unmarked so the planner keeps a shuffle join (and adaptive execution may
+    still broadcast them if their runtime size turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
