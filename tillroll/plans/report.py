@@ -22,11 +22,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_date, python_months_before, valid_day
+from tillroll.functions.dates import as_date, months_before, python_months_before, valid_day
 from tillroll.functions.money import MONEY_SUM, line_amount, zero_money
 from tillroll.functions.text import full_name
 from tillroll.operators.versions import (current_order_headers, current_order_items,
                                          representative)
+from tillroll.session import cut_lineage
 from tillroll.sources.tables import ShopTables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -312,3 +313,86 @@ def run_rank_categories(spark, data_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MON
 
 def run_top_by_spend(spark, data_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS, n=DEFAULT_TOP_N):
     return top_by_spend(_tables(spark, data_dir), as_of, months, n)
+
+
+# The report re-run as of the first day of every month, for trend and audit.
+
+MONTHLY_FIRST_AS_OF = dt.date(2024, 2, 1)
+MONTHLY_LAST_AS_OF = dt.date(2026, 1, 1)
+# Product-to-category mappings up to this many rows are broadcast.
+CATEGORY_MAP_BROADCAST_ROWS = 2_000_000
+
+
+def month_firsts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of every month from ``first`` to ``last``, both included."""
+    out, year, month = [], first.year, first.month
+    while dt.date(year, month, 1) <= last:
+        out.append(dt.date(year, month, 1))
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return out
+
+
+def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None = None,
+                          months: int = DEFAULT_MONTHS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The flagship report for each as_of date, in one pass over the data.
+
+    Lines are rolled up per (customer, day) and each roll-up is sent to every
+    report run whose cutoff it passes (an array filter over the bounded list
+    of dates, then explode), so one scan and one shuffle serve all runs.  The
+    top ``n`` per run is taken with a ranked filter that Spark evaluates as a
+    per-task top-n before its shuffle; favourites are computed only for the
+    customers that made a top list.
+    """
+    dates = as_of_dates or month_firsts(MONTHLY_FIRST_AS_OF, MONTHLY_LAST_AS_OF)
+    runs = F.array(*[F.lit(d) for d in dates])
+
+    def runs_counting(day):
+        return F.filter(runs, lambda a: months_before(a, months) <= day)
+
+    earliest = min(python_months_before(d, months) for d in dates)
+    orders = (current_order_headers(tables.order_headers)
+              .select("order_id", "customer_id", valid_day("order_date").alias("day"))
+              .where(F.col("customer_id").isNotNull() & (F.col("day") >= F.lit(earliest))))
+    lines = (current_order_items(tables.order_items)
+             .select("order_id", "product_id", "quantity", line_amount().alias("amount")))
+    spender = orders.join(lines, "order_id")
+    ids = _customer_ids(tables.customers).distinct()
+
+    per_day = (order_rollup(spender).groupBy("customer_id", "day")
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
+                    F.sum("spent").alias("spent")))
+    totals = (per_day.select("*", F.explode(runs_counting(F.col("day"))).alias("as_of"))
+              .groupBy("as_of", "customer_id")
+              .agg(F.sum("orders").cast("bigint").alias("total_orders"),
+                   F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
+                   F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("total_spent"),
+                   F.max("day").alias("last_order_date"))
+              .join(ids, "customer_id", "left_semi"))
+    rank = F.row_number().over(Window.partitionBy("as_of").orderBy(*_spend_order()))
+    top = totals.withColumn("rank", rank).where(F.col("rank") <= n).transform(cut_lineage)
+
+    # Favourites only for customers on some top list (at most n per run).
+    listed = top.select("customer_id").distinct()
+    products = representative(tables.products.select("product_id", "category_id"), "product_id")
+    categories = representative(tables.categories.select("category_id", "category_name"), "category_id")
+    cat_day = (spender.join(F.broadcast(listed), "customer_id", "left_semi")
+               .groupBy("customer_id", "product_id", "day").agg(F.sum("amount").alias("spent"))
+               .join(products, "product_id").join(categories, "category_id")
+               .groupBy("customer_id", "category_id", "category_name", "day")
+               .agg(F.sum("spent").alias("spent")))
+    cat_runs = (cat_day.select("*", F.explode(runs_counting(F.col("day"))).alias("as_of"))
+                .join(F.broadcast(top.select("as_of", "customer_id")), ["as_of", "customer_id"], "left_semi")
+                .groupBy("as_of", "customer_id", "category_id", "category_name")
+                .agg(F.sum("spent").alias("cat_spent")))
+    pick = Window.partitionBy("as_of", "customer_id").orderBy(F.col("cat_spent").desc_nulls_last(),
+                                                              F.col("category_id").asc())
+    favorite = (cat_runs.withColumn("rn", F.row_number().over(pick)).where(F.col("rn") == 1)
+                .select("as_of", "customer_id", "category_name"))
+    return (top.join(favorite, ["as_of", "customer_id"], "left")
+            .select("as_of", F.col("rank").cast("int").alias("rank"), "customer_id", "total_orders",
+                    "total_items", "total_spent", "last_order_date",
+                    F.coalesce(F.col("category_name"), F.lit(UNKNOWN_CATEGORY)).alias("favorite_category")))
+
+
+def run_top_customers_monthly(spark, data_dir, months=DEFAULT_MONTHS, n=DEFAULT_TOP_N):
+    return top_customers_monthly(_tables(spark, data_dir), None, months, n)

@@ -129,3 +129,42 @@ JOIN_CATEGORIES = with_ctes(CURRENT_ORDERS, CURRENT_ITEMS, DAYS, _RECENT, _JCO,
 SELECT j.customer_id, j.order_id, j.order_item_id, j.quantity, j.unit_price, c.category_id,
        c.category_name
 FROM jp j JOIN categories c ON c.category_id = j.category_id"""
+
+# The report as of the first day of each month from 2024-02-01 to 2026-01-01.
+TOP_CUSTOMERS_MONTHLY = with_ctes(CURRENT_ORDERS, CURRENT_ITEMS, DAYS, REP_PRODUCTS, REP_CATEGORIES) + """,
+runs AS (
+  SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2024-02-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(d)
+),
+lines AS (
+  SELECT o.order_id, o.customer_id, o.day, i.product_id, i.quantity,
+         CAST(i.quantity AS DECIMAL(20,0)) * i.unit_price AS amount
+  FROM cur_days o JOIN cur_items i ON i.order_id = o.order_id
+  WHERE o.day IS NOT NULL AND o.customer_id IN (SELECT customer_id FROM customers)
+),
+run_lines AS (
+  SELECT r.as_of, l.* FROM runs r JOIN lines l ON l.day >= CAST(r.as_of - INTERVAL 12 MONTH AS DATE)
+),
+totals AS (
+  SELECT as_of, customer_id, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+         CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_items,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS total_spent, max(day) AS last_order_date
+  FROM run_lines GROUP BY as_of, customer_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY as_of ORDER BY total_spent DESC, customer_id) AS INTEGER) AS rank
+  FROM totals
+),
+cat AS (
+  SELECT l.as_of, l.customer_id, c.category_id, c.category_name, sum(l.amount) AS cat_spent
+  FROM run_lines l JOIN rep_products p ON p.product_id = l.product_id
+  JOIN rep_categories c ON c.category_id = p.category_id GROUP BY ALL
+),
+fav AS (
+  SELECT as_of, customer_id, category_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY as_of, customer_id ORDER BY cat_spent DESC NULLS LAST, category_id) AS rn
+    FROM cat) WHERE rn = 1
+)
+SELECT r.as_of, r.rank, r.customer_id, r.total_orders, r.total_items, r.total_spent, r.last_order_date,
+       coalesce(f.category_name, 'Unknown') AS favorite_category
+FROM ranked r LEFT JOIN fav f ON f.as_of = r.as_of AND f.customer_id = r.customer_id
+WHERE r.rank <= 10"""

@@ -23,7 +23,7 @@ from tillroll.functions.money import MONEY_SUM, line_amount, zero_money
 from tillroll.operators.broadcast import bounded_broadcast
 from tillroll.operators.ordering import global_positions
 from tillroll.operators.versions import current_order_headers, current_order_items, representative
-from tillroll.session import run_folder
+from tillroll.session import cut_lineage, run_folder
 from tillroll.sources.tables import ShopTables, read_table
 
 RFM_AS_OF = dt.date(2026, 1, 1)
@@ -134,7 +134,7 @@ def customer_rfm(tables: ShopTables, as_of=RFM_AS_OF) -> DataFrame:
             .agg(F.datediff(F.lit(as_of), F.max("day")).alias("recency_days"),
                  F.count(F.lit(1)).alias("frequency"),
                  F.sum("spent").cast(MONEY_SUM).alias("monetary"))
-            .checkpoint())
+            .transform(cut_lineage))
     n = base.count()
 
     def score(pos: str):
