@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick_version(df: DataFrame, key: str, order_col: str, latest: bool,
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _pick_version(df: DataFrame, key: str | list[str], order_col: str, latest: bool,
                   keep_null_keys: bool) -> DataFrame:
-    others = [c for c in df.columns if c not in (key, order_col)]
+    keys = _keys(key)
+    ident = keys[-1]
+    others = [c for c in df.columns if c not in (*keys, order_col)]
     packed = F.struct(F.col(order_col), *[F.col(c) for c in others])
     # max/min over a struct is a partial aggregate: each task reduces its own
     # rows per key before the shuffle, so a key repeated millions of times
@@ -16,52 +22,54 @@ def _pick_version(df: DataFrame, key: str, order_col: str, latest: bool,
     # greatest (or least) remaining values, which keeps the choice
     # deterministic.
     agg = F.max(packed) if latest else F.min(packed)
-    keyed = (df.where(F.col(key).isNotNull())
-             .groupBy(key).agg(agg.alias("_v"))
-             .select(key, *[F.col(f"_v.{c}").alias(c) for c in [order_col, *others]])
+    keyed = (df.where(F.col(ident).isNotNull())
+             .groupBy(*keys).agg(agg.alias("_v"))
+             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [order_col, *others]])
              .select(*df.columns))
     if not keep_null_keys:
         return keyed
-    return keyed.unionByName(df.where(F.col(key).isNull()))
+    return keyed.unionByName(df.where(F.col(ident).isNull()))
 
 
-def latest_version(df: DataFrame, key: str, order_col: str = "received_at",
+def latest_version(df: DataFrame, key: str | list[str], order_col: str = "received_at",
                    keep_null_keys: bool = True) -> DataFrame:
     """One row per non-null key, the one with the latest ``order_col``.
 
-    Rows with a null key are kept unchanged (each counts) unless
+    ``key`` may be a list: leading scope columns (never null) and the row's
+    own id.  Rows with a null id are kept unchanged (each counts) unless
     ``keep_null_keys`` is false.
     """
     return _pick_version(df, key, order_col, True, keep_null_keys)
 
 
-def earliest_version(df: DataFrame, key: str, order_col: str = "received_at",
+def earliest_version(df: DataFrame, key: str | list[str], order_col: str = "received_at",
                      keep_null_keys: bool = False) -> DataFrame:
     """One row per non-null key, the first to arrive."""
     return _pick_version(df, key, order_col, False, keep_null_keys)
 
 
-def current_order_headers(order_headers: DataFrame) -> DataFrame:
+def current_order_headers(order_headers: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Order headers reduced to the last received row per order id."""
-    return latest_version(order_headers, "order_id")
+    return latest_version(order_headers, [*scope, "order_id"])
 
 
-def current_order_items(order_items: DataFrame) -> DataFrame:
+def current_order_items(order_items: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Order lines reduced to the last received row per line id; keyless lines all kept."""
-    return latest_version(order_items, "order_item_id")
+    return latest_version(order_items, [*scope, "order_item_id"])
 
 
-def representative(df: DataFrame, key: str, prefer: list[str] | None = None) -> DataFrame:
+def representative(df: DataFrame, key: str | list[str], prefer: list[str] | None = None) -> DataFrame:
     """One row per non-null key when a key may repeat with differing values.
 
     Picks the row with the least ``prefer`` columns (then the others), nulls
     first, as a partial aggregate.  Used where repeated keys leave their
     attributes open but the key must count once.
     """
-    prefer = prefer or [c for c in df.columns if c != key]
-    rest = [c for c in df.columns if c != key and c not in prefer]
+    keys = _keys(key)
+    prefer = prefer or [c for c in df.columns if c not in keys]
+    rest = [c for c in df.columns if c not in keys and c not in prefer]
     packed = F.struct(*[F.col(c) for c in [*prefer, *rest]])
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.min(packed).alias("_v"))
-            .select(key, *[F.col(f"_v.{c}").alias(c) for c in [*prefer, *rest]])
+    return (df.where(F.col(keys[-1]).isNotNull())
+            .groupBy(*keys).agg(F.min(packed).alias("_v"))
+            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*prefer, *rest]])
             .select(*df.columns))

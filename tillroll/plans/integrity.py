@@ -19,7 +19,7 @@ from tillroll.operators.keys import assign_missing_keys, orphaned_values, repeat
 from tillroll.operators.versions import (current_order_headers, current_order_items,
                                          earliest_version, representative)
 from tillroll.plans.fields import price_band
-from tillroll.session import run_folder
+from tillroll.session import run_folder, write_table
 from tillroll.sources.tables import ShopTables, read_table
 
 # Primary key of each stored table, in report order.
@@ -272,8 +272,7 @@ def run_quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | N
     checked = quarantine_bad_rows(ShopTables.read(spark, data_dir))
     # One pass writes both tables: <out_dir>/status=clean and status=quarantined.
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return spark.read.parquet(out_dir).drop("status")
+    return write_table(checked.withColumn("status", status), out_dir, ["status"]).drop("status")
 
 
 def run_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

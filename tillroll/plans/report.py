@@ -50,97 +50,107 @@ def as_of_date(as_of: dt.date | str | None) -> dt.date:
 
 
 def recent_orders(order_headers: DataFrame, as_of=DEFAULT_AS_OF,
-                  months: int = DEFAULT_MONTHS) -> DataFrame:
+                  months: int = DEFAULT_MONTHS, scope: tuple[str, ...] = ()) -> DataFrame:
     """Current orders whose day is on or after the cutoff, order_date as a day."""
     cutoff = cutoff_day(as_of, months)
-    return (current_order_headers(order_headers)
+    return (current_order_headers(order_headers, scope)
             .withColumn("order_date", valid_day("order_date"))
             .where(F.col("order_date") >= F.lit(cutoff)))
 
 
-def _customer_ids(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id").where(F.col("customer_id").isNotNull())
+def _customer_ids(customers: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return customers.select(*scope, "customer_id").where(F.col("customer_id").isNotNull())
 
 
-def spender_lines(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+def spender_lines(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
+                  scope: tuple[str, ...] = ()) -> DataFrame:
     """Counted lines of recent orders that name a customer.
 
-    Columns: order_id, customer_id, day, product_id, quantity, amount.  Whether
-    the customer exists is checked later, on aggregated rows.
+    Columns: scope, order_id, customer_id, day, product_id, quantity, amount.
+    Whether the customer exists is checked later, on aggregated rows.
+    ``scope`` names columns that split the data into independent data sets
+    (for example one per loaded drop); every key is then unique only within
+    its scope.
     """
-    orders = (recent_orders(tables.order_headers, as_of, months)
+    orders = (recent_orders(tables.order_headers, as_of, months, scope)
               .where(F.col("customer_id").isNotNull())
-              .select("order_id", "customer_id", F.col("order_date").alias("day")))
-    lines = (current_order_items(tables.order_items)
-             .select("order_id", "product_id", "quantity", line_amount().alias("amount")))
-    return orders.join(lines, "order_id")
+              .select(*scope, "order_id", "customer_id", F.col("order_date").alias("day")))
+    lines = (current_order_items(tables.order_items, scope)
+             .select(*scope, "order_id", "product_id", "quantity", line_amount().alias("amount")))
+    return orders.join(lines, [*scope, "order_id"])
 
 
-def order_rollup(lines: DataFrame) -> DataFrame:
+def order_rollup(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per order with lines: customer, day, items and spend.
 
     Grouping keys include order_id, so this reuses the join's partitioning.
     """
-    return (lines.groupBy("order_id", "customer_id", "day")
+    return (lines.groupBy(*scope, "order_id", "customer_id", "day")
             .agg(F.sum("quantity").alias("items"), F.sum("amount").alias("spent")))
 
 
-def spend_totals(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+def spend_totals(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
+                 scope: tuple[str, ...] = ()) -> DataFrame:
     """Per spender (customer id present in customers): orders, items, spend, last day."""
-    per_customer = (order_rollup(spender_lines(tables, as_of, months))
-                    .groupBy("customer_id")
+    per_customer = (order_rollup(spender_lines(tables, as_of, months, scope), scope)
+                    .groupBy(*scope, "customer_id")
                     .agg(F.count(F.lit(1)).alias("total_orders"),
                          F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
                          F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("total_spent"),
                          F.max("day").alias("last_order_date")))
-    return per_customer.join(_customer_ids(tables.customers).distinct(), "customer_id", "left_semi")
+    return per_customer.join(_customer_ids(tables.customers, scope).distinct(),
+                             [*scope, "customer_id"], "left_semi")
 
 
-def customer_spend(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+def customer_spend(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
+                   scope: tuple[str, ...] = ()) -> DataFrame:
     """Per spender: name, email, order count, items, spend and last order day."""
-    people = representative(tables.customers.select("customer_id", "email", "first_name",
-                                                    "last_name"), "customer_id")
-    return (spend_totals(tables, as_of, months)
-            .join(people, "customer_id")
-            .select("customer_id", full_name().alias("full_name"), "email", "total_orders",
+    people = representative(tables.customers.select(*scope, "customer_id", "email", "first_name",
+                                                    "last_name"), [*scope, "customer_id"])
+    return (spend_totals(tables, as_of, months, scope)
+            .join(people, [*scope, "customer_id"])
+            .select(*scope, "customer_id", full_name().alias("full_name"), "email", "total_orders",
                     "total_items", "total_spent", "last_order_date"))
 
 
 def customer_category_spend(tables: ShopTables, as_of=DEFAULT_AS_OF,
-                            months: int = DEFAULT_MONTHS) -> DataFrame:
+                            months: int = DEFAULT_MONTHS, scope: tuple[str, ...] = ()) -> DataFrame:
     """Spend per spender and category over lines with a known product and category.
 
     Lines are first summed per (customer, product), so the best-selling
     product reaches the product join once per customer, not once per line.
     """
-    per_product = (spender_lines(tables, as_of, months)
-                   .groupBy("customer_id", "product_id")
+    per_product = (spender_lines(tables, as_of, months, scope)
+                   .groupBy(*scope, "customer_id", "product_id")
                    .agg(F.sum("amount").alias("spent")))
-    products = representative(tables.products.select("product_id", "category_id"), "product_id")
-    categories = representative(tables.categories.select("category_id", "category_name"),
-                                "category_id")
-    spend = (per_product.join(products, "product_id")
-             .join(categories, "category_id")
-             .groupBy("customer_id", "category_id", "category_name")
+    products = representative(tables.products.select(*scope, "product_id", "category_id"),
+                              [*scope, "product_id"])
+    categories = representative(tables.categories.select(*scope, "category_id", "category_name"),
+                                [*scope, "category_id"])
+    spend = (per_product.join(products, [*scope, "product_id"])
+             .join(categories, [*scope, "category_id"])
+             .groupBy(*scope, "customer_id", "category_id", "category_name")
              .agg(F.sum("spent").cast(MONEY_SUM).alias("cat_spent")))
-    return spend.join(_customer_ids(tables.customers).distinct(), "customer_id", "left_semi")
+    return spend.join(_customer_ids(tables.customers, scope).distinct(), [*scope, "customer_id"],
+                      "left_semi")
 
 
-def rank_categories(category_spend: DataFrame) -> DataFrame:
+def rank_categories(category_spend: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Number each customer's categories by falling spend, null last, ties to lower id.
 
     A customer has at most one row per category, so each window partition is
     bounded by the number of categories however hot the customer.
     """
-    order = Window.partitionBy("customer_id").orderBy(F.col("cat_spent").desc_nulls_last(),
-                                                      F.col("category_id").asc())
+    order = Window.partitionBy(*scope, "customer_id").orderBy(F.col("cat_spent").desc_nulls_last(),
+                                                              F.col("category_id").asc())
     return category_spend.withColumn("rn", F.row_number().over(order))
 
 
-def favorite_category(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+def favorite_category(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
+                      scope: tuple[str, ...] = ()) -> DataFrame:
     """Each spender's top-spend category (one per customer with any category)."""
-    ranked = rank_categories(customer_category_spend(tables, as_of, months))
-    return ranked.where(F.col("rn") == 1).select("customer_id", "category_id", "category_name")
+    ranked = rank_categories(customer_category_spend(tables, as_of, months, scope), scope)
+    return ranked.where(F.col("rn") == 1).select(*scope, "customer_id", "category_id", "category_name")
 
 
 def left_join_favorite(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
@@ -151,14 +161,15 @@ def left_join_favorite(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DE
             .select("customer_id", "total_spent", F.col("category_name").alias("favorite_name")))
 
 
-def report_columns(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+def report_columns(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
+                   scope: tuple[str, ...] = ()) -> DataFrame:
     """The report's eight columns for every spender, before ranking and the limit."""
-    favorite = favorite_category(tables, as_of, months)
-    return (customer_spend(tables, as_of, months)
-            .join(favorite, "customer_id", "left")
+    favorite = favorite_category(tables, as_of, months, scope)
+    return (customer_spend(tables, as_of, months, scope)
+            .join(favorite, [*scope, "customer_id"], "left")
             .withColumn("favorite_category",
                         F.coalesce(F.col("category_name"), F.lit(UNKNOWN_CATEGORY)))
-            .select(*REPORT_COLUMNS))
+            .select(*scope, *REPORT_COLUMNS))
 
 
 def _spend_order():
@@ -176,6 +187,19 @@ def top_customers(tables: ShopTables, as_of=None, months: int = DEFAULT_MONTHS,
     return report_columns(tables, as_of, months).orderBy(*_spend_order()).limit(n)
 
 
+def top_customers_by(tables: ShopTables, scope: tuple[str, ...], as_of=None,
+                     months: int = DEFAULT_MONTHS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The report for every scope value (for example per loaded drop), with its rank.
+
+    The ranked filter is planned as a per-task top-n before the shuffle.
+    """
+    as_of = as_of_date(as_of)
+    rank = F.row_number().over(Window.partitionBy(*scope).orderBy(*_spend_order()))
+    return (report_columns(tables, as_of, months, scope)
+            .withColumn("rank", rank).where(F.col("rank") <= n)
+            .select(*scope, F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS))
+
+
 def top_by_spend(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
                  n: int = DEFAULT_TOP_N) -> DataFrame:
     """The ``n`` highest spenders with rank 1 for the highest."""

@@ -23,7 +23,7 @@ from tillroll.functions.money import MONEY_SUM, line_amount, zero_money
 from tillroll.operators.broadcast import bounded_broadcast
 from tillroll.operators.ordering import global_positions
 from tillroll.operators.versions import current_order_headers, current_order_items, representative
-from tillroll.session import cut_lineage, run_folder
+from tillroll.session import cut_lineage, run_folder, write_table
 from tillroll.sources.tables import ShopTables, read_table
 
 RFM_AS_OF = dt.date(2026, 1, 1)
@@ -305,12 +305,10 @@ def run_trailing_spend_as_of(spark: SparkSession, data_dir: str, as_of=TRAILING_
 def run_current_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current order lines as a table and return it."""
     out_dir = out_dir or run_folder(spark, "current_order_items")
-    current_order_items(read_table(spark, data_dir, "order_items")).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return write_table(current_order_items(read_table(spark, data_dir, "order_items")), out_dir)
 
 
 def run_current_order_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current order headers as a table and return it."""
     out_dir = out_dir or run_folder(spark, "current_order_headers")
-    current_order_headers(read_table(spark, data_dir, "order_headers")).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return write_table(current_order_headers(read_table(spark, data_dir, "order_headers")), out_dir)

@@ -66,3 +66,16 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"):
+    """Write ``df`` as a Parquet table at ``path`` and return the stored table.
+
+    The stored table is read back with the written schema, so an empty result
+    (which leaves no data files behind) still reads as an empty table.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
