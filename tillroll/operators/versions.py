@@ -48,14 +48,35 @@ def earliest_version(df: DataFrame, key: str | list[str], order_col: str = "rece
     return _pick_version(df, key, order_col, False, keep_null_keys)
 
 
-def current_order_headers(order_headers: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+# Tie order of the remaining columns when two versions arrive at the same
+# instant: the greatest values win, compared in this column order.
+HEADER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "received_at")
+ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "unit_price", "received_at")
+
+
+def _project(df: DataFrame, scope, stored: tuple[str, ...], keep: list[str] | None) -> DataFrame:
+    """Keep the stored columns up to the last one a job needs, plus the arrival time.
+
+    Only trailing columns are dropped, which never changes which version wins
+    for the kept ones, and it lets the Parquet scan read fewer columns.
+    """
+    if keep is None:
+        return df
+    body = [c for c in stored if c != "received_at"]
+    last = max(body.index(c) for c in [stored[0], *keep] if c in body)
+    return df.select(*scope, *body[:last + 1], "received_at")
+
+
+def current_order_headers(order_headers: DataFrame, scope: tuple[str, ...] = (),
+                          keep: list[str] | None = None) -> DataFrame:
     """Order headers reduced to the last received row per order id."""
-    return latest_version(order_headers, [*scope, "order_id"])
+    return latest_version(_project(order_headers, scope, HEADER_COLUMNS, keep), [*scope, "order_id"])
 
 
-def current_order_items(order_items: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+def current_order_items(order_items: DataFrame, scope: tuple[str, ...] = (),
+                        keep: list[str] | None = None) -> DataFrame:
     """Order lines reduced to the last received row per line id; keyless lines all kept."""
-    return latest_version(order_items, [*scope, "order_item_id"])
+    return latest_version(_project(order_items, scope, ITEM_COLUMNS, keep), [*scope, "order_item_id"])
 
 
 def representative(df: DataFrame, key: str | list[str], prefer: list[str] | None = None) -> DataFrame:

@@ -64,22 +64,37 @@ def _customer_ids(customers: DataFrame, scope: tuple[str, ...] = ()) -> DataFram
 
 def spender_lines(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
                   scope: tuple[str, ...] = ()) -> DataFrame:
-    """Counted lines of recent orders that name a customer.
+    """Counted lines of recent orders whose customer is in customers.
 
     Columns: scope, order_id, customer_id, day, product_id, quantity, amount.
-    Whether the customer exists is checked later, on aggregated rows.
     ``scope`` names columns that split the data into independent data sets
     (for example one per loaded drop); every key is then unique only within
     its scope.
     """
-    orders = (recent_orders(tables.order_headers, as_of, months, scope)
-              .where(F.col("customer_id").isNotNull())
-              .select(*scope, "order_id", "customer_id", F.col("order_date").alias("day")))
-    lines = (current_order_items(tables.order_items, scope)
+    cutoff = cutoff_day(as_of, months)
+    orders = (current_order_headers(tables.order_headers, scope, ["customer_id", "order_date"])
+              .select(*scope, "order_id", "customer_id", valid_day("order_date").alias("day"))
+              .where(F.col("customer_id").isNotNull() & (F.col("day") >= F.lit(cutoff)))
+              .join(_customer_ids(tables.customers, scope).distinct(), [*scope, "customer_id"], "left_semi"))
+    lines = (current_order_items(tables.order_items, scope, ["order_id", "product_id", "quantity", "unit_price"])
              .select(*scope, "order_id", "product_id", "quantity", line_amount().alias("amount")))
     return orders.join(lines, [*scope, "order_id"])
 
 
+def order_product_rollup(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
+                         scope: tuple[str, ...] = ()) -> DataFrame:
+    """Spender lines summed per (customer, order, day, product).
+
+    Both report branches start from this one frame.  Its grouping keys
+    include order_id, so it runs in the join's stage without a shuffle, and
+    because both branches share the identical subtree Spark computes the
+    joins' exchanges once and reuses them.
+    """
+    return (spender_lines(tables, as_of, months, scope)
+            .groupBy(*scope, "customer_id", "order_id", "day", "product_id")
+            .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")))
+
+
 def order_rollup(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per order with lines: customer, day, items and spend.
 
@@ -92,14 +107,13 @@ def order_rollup(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
 def spend_totals(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
                  scope: tuple[str, ...] = ()) -> DataFrame:
     """Per spender (customer id present in customers): orders, items, spend, last day."""
-    per_customer = (order_rollup(spender_lines(tables, as_of, months, scope), scope)
+    per_customer = (order_rollup(order_product_rollup(tables, as_of, months, scope), scope)
                     .groupBy(*scope, "customer_id")
                     .agg(F.count(F.lit(1)).alias("total_orders"),
                          F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
                          F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("total_spent"),
                          F.max("day").alias("last_order_date")))
-    return per_customer.join(_customer_ids(tables.customers, scope).distinct(),
-                             [*scope, "customer_id"], "left_semi")
+    return per_customer
 
 
 def customer_spend(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
@@ -120,7 +134,7 @@ def customer_category_spend(tables: ShopTables, as_of=DEFAULT_AS_OF,
     Lines are first summed per (customer, product), so the best-selling
     product reaches the product join once per customer, not once per line.
     """
-    per_product = (spender_lines(tables, as_of, months, scope)
+    per_product = (order_product_rollup(tables, as_of, months, scope)
                    .groupBy(*scope, "customer_id", "product_id")
                    .agg(F.sum("amount").alias("spent")))
     products = representative(tables.products.select(*scope, "product_id", "category_id"),
@@ -131,8 +145,7 @@ def customer_category_spend(tables: ShopTables, as_of=DEFAULT_AS_OF,
              .join(categories, [*scope, "category_id"])
              .groupBy(*scope, "customer_id", "category_id", "category_name")
              .agg(F.sum("spent").cast(MONEY_SUM).alias("cat_spent")))
-    return spend.join(_customer_ids(tables.customers, scope).distinct(), [*scope, "customer_id"],
-                      "left_semi")
+    return spend
 
 
 def rank_categories(category_spend: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
