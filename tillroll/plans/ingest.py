@@ -102,19 +102,27 @@ def bundle_batches(landing_files: DataFrame, landing_lines: DataFrame):
 
 
 def load_units(spark: SparkSession, units: DataFrame, batches: DataFrame, lines: DataFrame,
-               out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Load every unit's five tables in order; write them; return statuses and tables."""
+               out_dir: str, replace_units: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Load every unit's five tables in order; write them; return statuses and tables.
+
+    Tables are partitioned by unit.  With ``replace_units`` only the units
+    being loaded are replaced in existing tables (a later re-send replaces its
+    drop's earlier load); otherwise the tables are written afresh.
+    """
     lines = lines.persist()
     statuses, loaded = [], {}
     for spec in SPECS:
         status, rows = load_table(batches, lines, spec, loaded)
-        loaded[spec.name] = write_table(rows, f"{out_dir}/{spec.name}", ["unit_id"])
+        stored = write_table(rows, f"{out_dir}/{spec.name}", ["unit_id"], replace_partitions=replace_units)
+        loaded[spec.name] = stored.join(units, "unit_id", "left_semi") if replace_units else stored
         statuses.append(status)
     status = statuses[0]
     for part in statuses[1:]:
         status = status.unionByName(part)
     status = status.unionByName(missing_status(units, batches, list(LOAD_ORDER)))
-    status = write_table(status, f"{out_dir}/_status")
+    status = write_table(status, f"{out_dir}/_status", ["unit_id"], replace_partitions=replace_units)
+    if replace_units:
+        status = status.join(units, "unit_id", "left_semi")
     lines.unpersist()
     return status, loaded
 

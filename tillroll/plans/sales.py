@@ -81,6 +81,18 @@ def customer_monthly_spend(tables: ShopTables) -> DataFrame:
                  F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("spend")))
 
 
+def customer_lifetime_spend(tables: ShopTables) -> DataFrame:
+    """Per customer over all sales lines: distinct orders, items, spend and last order day."""
+    per_order = (sales_lines(tables).where(F.col("customer_id").isNotNull())
+                 .groupBy("order_id", "customer_id", "day")
+                 .agg(F.sum("quantity").alias("items"), F.sum("amount").alias("spent")))
+    return (per_order.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.sum("items").cast("bigint").alias("n_items"),
+                 F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("spend"),
+                 F.max("day").alias("last_day")))
+
+
 def category_monthly_revenue(tables: ShopTables) -> DataFrame:
     """Revenue, units and distinct orders per category (or the uncategorised group) and month."""
     per_order_product = (sales_lines(tables)

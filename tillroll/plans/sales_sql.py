@@ -146,3 +146,8 @@ CURRENT_ORDER_ITEMS = with_ctes(CURRENT_ITEMS) + "SELECT * FROM cur_items"
 CURRENT_ORDER_HEADERS = with_ctes(CURRENT_ORDERS) + "SELECT * FROM cur_orders"
 
 __all__ = ["valid_day_sql"]
+
+CUSTOMER_LIFETIME_SPEND = _BASE + """
+SELECT customer_id, count(DISTINCT order_id) AS n_orders, CAST(sum(quantity) AS BIGINT) AS n_items,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS spend, max(day) AS last_day
+FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""

@@ -68,13 +68,18 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def write_table(df, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"):
+def write_table(df, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+                replace_partitions: bool = False):
     """Write ``df`` as a Parquet table at ``path`` and return the stored table.
 
-    The stored table is read back with the written schema, so an empty result
-    (which leaves no data files behind) still reads as an empty table.
+    With ``replace_partitions`` only the partitions present in ``df`` are
+    replaced and the others stay.  The stored table is read back with the
+    written schema, so an empty result (which leaves no data files behind)
+    still reads as an empty table.
     """
     writer = df.write.mode(mode)
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
