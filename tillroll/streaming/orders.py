@@ -17,7 +17,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from tillroll.functions.dates import valid_day
 from tillroll.operators.versions import current_order_headers
@@ -28,12 +29,19 @@ from tillroll.sources.tables import ShopTables
 from tillroll.streaming.incremental import (append_log, file_stream, latest_result, merge_by_keys, publish,
                                             read_log, run_stream)
 
-HEADERS = StructType.fromDDL("order_id bigint, customer_id bigint, order_date string, "
-                             "total_amount decimal(12,2), received_at timestamp_ntz")
-ITEMS = StructType.fromDDL("order_item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
-                           "unit_price decimal(12,2), received_at timestamp_ntz")
-FILES = StructType.fromDDL("file_id bigint, drop_id bigint, file_name string, kind string, "
-                           "encoding string, received_at timestamp_ntz")
+
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
+
+_L, _S, _D, _T, _M, _SUM = LongType(), StringType(), DateType(), TimestampNTZType(), DecimalType(12, 2), DecimalType(22, 2)
+
+HEADERS = _schema(("order_id", _L), ("customer_id", _L), ("order_date", _S), ("total_amount", _M),
+                  ("received_at", _T))
+ITEMS = _schema(("order_item_id", _L), ("order_id", _L), ("product_id", _L), ("quantity", _L),
+                ("unit_price", _M), ("received_at", _T))
+FILES = _schema(("file_id", _L), ("drop_id", _L), ("file_name", _S), ("kind", _S), ("encoding", _S),
+                ("received_at", _T))
 TAG = "_source"
 
 
@@ -141,9 +149,9 @@ def _maintain(spark: SparkSession, headers_src: str, items_src: str, root: str,
     return latest_result(spark, paths.results, schema)
 
 
-DAILY = StructType.fromDDL("day date, n_orders bigint, n_lines bigint, units bigint, revenue decimal(22,2)")
-CUSTOMER_SPEND = StructType.fromDDL("customer_id bigint, n_orders bigint, n_items bigint, "
-                                    "spend decimal(22,2), last_day date")
+DAILY = _schema(("day", _D), ("n_orders", _L), ("n_lines", _L), ("units", _L), ("revenue", _SUM))
+CUSTOMER_SPEND = _schema(("customer_id", _L), ("n_orders", _L), ("n_items", _L), ("spend", _SUM),
+                         ("last_day", _D))
 
 
 def _days_of(headers: DataFrame, keep_order: bool = False) -> DataFrame:
@@ -170,9 +178,9 @@ def streaming_customer_spend(spark: SparkSession, headers_src: str, items_src: s
     return _maintain(spark, headers_src, items_src, root, CUSTOMER_SPEND, ["customer_id"], _customers_of, compute)
 
 
-REPORT_ROW = StructType.fromDDL("customer_id bigint, full_name string, email string, total_orders bigint, "
-                                "total_items bigint, total_spent decimal(22,2), last_order_date date, "
-                                "favorite_category string")
+REPORT_ROW = _schema(("customer_id", _L), ("full_name", _S), ("email", _S), ("total_orders", _L),
+                     ("total_items", _L), ("total_spent", _SUM), ("last_order_date", _D),
+                     ("favorite_category", _S))
 
 
 def streaming_top_customers(spark: SparkSession, headers_src: str, items_src: str, root: str,
@@ -218,13 +226,13 @@ def watermarked_daily_revenue(spark: SparkSession, headers_src: str, root: str,
     query = (stream.writeStream.outputMode("append").foreachBatch(on_batch)
              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_log(spark, paths.results, StructType.fromDDL("day date, n_orders bigint, revenue decimal(22,2)"))
+    return read_log(spark, paths.results, _schema(("day", _D), ("n_orders", _L), ("revenue", _SUM)))
 
 
 # Drops loaded as their files land.
 
-STATUS = StructType.fromDDL("unit_id bigint, table_name string, status string, rows_inserted bigint, "
-                            "values_nulled bigint")
+STATUS = _schema(("unit_id", _L), ("table_name", _S), ("status", _S), ("rows_inserted", _L),
+                 ("values_nulled", _L))
 
 
 def incremental_drop_ingest(spark: SparkSession, files_src: str, landing_lines: DataFrame,
