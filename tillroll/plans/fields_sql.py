@@ -38,3 +38,5 @@ DEFAULT_IF_NULL = """
 SELECT order_item_id, coalesce(quantity, 0) AS quantity_or_zero,
        CAST(coalesce(CAST(quantity AS DECIMAL(20,0)) * unit_price, 0) AS DECIMAL(22,2)) AS amount_or_zero
 FROM order_items"""
+
+TABLE_SCAN = "SELECT * FROM order_items"
