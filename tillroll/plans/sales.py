@@ -274,6 +274,10 @@ def run_customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_monthly_spend(ShopTables.read(spark, data_dir))
 
 
+def run_customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_lifetime_spend(ShopTables.read(spark, data_dir))
+
+
 def run_category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_monthly_revenue(ShopTables.read(spark, data_dir))
 
