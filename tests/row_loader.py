@@ -1,4 +1,4 @@
-"""A plain-Python loader of landed CSV drops, used as the brute-force reference in tests.
+"""A plain-Python loader of landed CSV drops: the brute-force check of the Spark loader in tests.
 
 It applies the load rules row by row on the driver, which is only viable for
 the small test tables.

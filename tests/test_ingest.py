@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.landing_reference import ingest_drops
+from tests.row_loader import ingest_drops
 from tillroll.plans import ingest
 from tillroll.sources.tables import read_table
 

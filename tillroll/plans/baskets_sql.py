@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for ``tillroll.plans.baskets``."""
+"""DuckDB SQL stating what is returned by ``tillroll.plans.baskets``."""
 
 from tillroll.plans.shared_sql import CURRENT_ITEMS, CURRENT_ORDERS, DAYS, SALES, with_ctes
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the bundle and export jobs in ``tillroll.plans.bundle``."""
+"""DuckDB SQL stating what is returned by the bundle and export jobs in ``tillroll.plans.bundle``."""
 
 # White space as Python's str.strip() sees it, and the byte-order mark.
 _WS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the column-function jobs in ``tillroll.plans.fields``."""
+"""DuckDB SQL stating what is returned by the column-function jobs in ``tillroll.plans.fields``."""
 
 from tillroll.plans.shared_sql import valid_day_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for ``tillroll.plans.identity``: components by recursive reachability."""
+"""DuckDB SQL stating what is returned by ``tillroll.plans.identity``: components by recursive reachability."""
 
 from tillroll.plans.shared_sql import valid_day_sql
 

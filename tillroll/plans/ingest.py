@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.csv_load import (STATUS_COLUMNS, load_table, missing_status,
-                                         parse_batches)
+                                         parse_batches, parse_text)
 from tillroll.operators.ordering import positions_within
 from tillroll.plans.bundle import bundle_lines, section_ranges, _assign, write_sections
 from tillroll.plans.report import DEFAULT_AS_OF, DEFAULT_MONTHS, DEFAULT_TOP_N, top_customers_by
-from tillroll.session import run_folder, write_table
+from tillroll.session import cut_lineage, run_folder, write_table
 from tillroll.sources.landing import clean_csv_line, files_with_null_lines, safe_section
 from tillroll.sources.tables import LOAD_ORDER, SPEC_BY_NAME, SPECS, ShopTables, read_table
 
@@ -109,10 +109,13 @@ def load_units(spark: SparkSession, units: DataFrame, batches: DataFrame, lines:
     being loaded are replaced in existing tables (a later re-send replaces its
     drop's earlier load); otherwise the tables are written afresh.
     """
-    lines = lines.persist()
+    # The CSV text of all tables is parsed once and materialised; each table
+    # then only binds and casts its own fields.
+    text_headers, text_data = parse_text(lines)
+    parsed = (cut_lineage(text_headers), cut_lineage(text_data))
     statuses, loaded = [], {}
     for spec in SPECS:
-        status, rows = load_table(batches, lines, spec, loaded)
+        status, rows = load_table(batches, None, spec, loaded, parsed)
         stored = write_table(rows, f"{out_dir}/{spec.name}", ["unit_id"], replace_partitions=replace_units)
         loaded[spec.name] = stored.join(units, "unit_id", "left_semi") if replace_units else stored
         statuses.append(status)
@@ -123,7 +126,6 @@ def load_units(spark: SparkSession, units: DataFrame, batches: DataFrame, lines:
     status = write_table(status, f"{out_dir}/_status", ["unit_id"], replace_partitions=replace_units)
     if replace_units:
         status = status.join(units, "unit_id", "left_semi")
-    lines.unpersist()
     return status, loaded
 
 

@@ -126,41 +126,35 @@ def quarantine_bad_rows(tables: ShopTables) -> DataFrame:
     """Every order line with the first rule it breaks, null for clean lines.
 
     Rules in order: null_key, superseded, orphan_order, orphan_product,
-    bad_quantity, bad_price.  Lines are collapsed to distinct rows with their
-    multiplicity, checked once per distinct row against the winning version of
-    their id and the parent keys, and expanded back to one row per input row:
-    of identical copies of a winning row exactly one stays clean.
+    bad_quantity, bad_price.  Each line is compared with the winning version
+    of its id (one row per id, a partial aggregate); of several identical
+    copies of the winner, the one with the smallest row number stays and the
+    others count as superseded.  Parent keys are distinct key lists joined
+    once per line.
     """
     items = tables.order_items
     cols = items.columns
-    distinct_rows = items.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    rows = items.withColumn("_row", F.monotonically_increasing_id())
     winners = (current_order_items(items).where(F.col("order_item_id").isNotNull())
                .select("order_item_id", F.struct(*cols).alias("_winner")))
+    flagged = (rows.join(winners, "order_item_id", "left")
+               .withColumn("_is_winner", F.coalesce(F.col("_winner") == F.struct(*cols), F.lit(False))))
+    chosen = (flagged.where(F.col("_is_winner")).groupBy("order_item_id")
+              .agg(F.min("_row").alias("_chosen")))
     order_keys = (tables.order_headers.select("order_id").where(F.col("order_id").isNotNull())
                   .distinct().withColumn("_has_order", F.lit(True)))
     product_keys = (tables.products.select("product_id").where(F.col("product_id").isNotNull())
                     .distinct().withColumn("_has_product", F.lit(True)))
-    checked = (distinct_rows.join(winners, "order_item_id", "left")
+    checked = (flagged.join(chosen, "order_item_id", "left")
                .join(order_keys, "order_id", "left")
                .join(product_keys, "product_id", "left"))
-    is_winner = F.coalesce(F.col("_winner") == F.struct(*cols), F.lit(False))
-    later_rule = (F.when(F.col("order_id").isNull() | F.col("_has_order").isNull(), "orphan_order")
-                  .when(F.col("product_id").isNull() | F.col("_has_product").isNull(), "orphan_product")
-                  .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
-                  .when(F.col("unit_price").isNull() | (F.col("unit_price") <= 0), "bad_price"))
-    # (reason, copies) pairs: a winning distinct row yields one copy under the
-    # later rules and the rest as superseded; other keyed rows are superseded.
-    pairs = (F.when(F.col("order_item_id").isNull(),
-                    F.array(F.struct(F.lit("null_key").alias("reason"), F.col("_c").alias("n"))))
-             .when(is_winner,
-                   F.array(F.struct(later_rule.alias("reason"), F.lit(1).cast("bigint").alias("n")),
-                           F.struct(F.lit("superseded").alias("reason"), (F.col("_c") - 1).alias("n"))))
-             .otherwise(F.array(F.struct(F.lit("superseded").alias("reason"), F.col("_c").alias("n")))))
-    return (checked.select(*cols, F.explode(pairs).alias("_p"))
-            .where(F.col("_p.n") > 0)
-            .select(*cols, F.col("_p.reason").alias("reason"),
-                    F.explode(F.array_repeat(F.lit(1), F.col("_p.n").cast("int"))).alias("_one"))
-            .drop("_one"))
+    reason = (F.when(F.col("order_item_id").isNull(), "null_key")
+              .when(F.col("_chosen").isNull() | (F.col("_row") != F.col("_chosen")), "superseded")
+              .when(F.col("order_id").isNull() | F.col("_has_order").isNull(), "orphan_order")
+              .when(F.col("product_id").isNull() | F.col("_has_product").isNull(), "orphan_product")
+              .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
+              .when(F.col("unit_price").isNull() | (F.col("unit_price") <= 0), "bad_price"))
+    return checked.select(*cols, reason.alias("reason"))
 
 
 def email_collisions(customers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality jobs in ``tillroll.plans.integrity``."""
+"""DuckDB SQL stating what is returned by the data-quality jobs in ``tillroll.plans.integrity``."""
 
 from tillroll.plans.shared_sql import CURRENT_ITEMS, CURRENT_ORDERS, valid_day_sql, with_ctes
 

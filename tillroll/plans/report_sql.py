@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the top-customer report and its parts.
+"""DuckDB SQL stating what is returned by the top-customer report and its parts.
 
 Each constant states, for the default parameters (as_of 2026-01-01, 12
 months, so the cutoff is 2025-01-01, and n = 10), what the matching job in

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the sales-analytics jobs in ``tillroll.plans.sales``."""
+"""DuckDB SQL stating what is returned by the sales-analytics jobs in ``tillroll.plans.sales``."""
 
 from tillroll.plans.shared_sql import (CURRENT_ITEMS, CURRENT_ORDERS, DAYS, REP_CATEGORIES,
                                        REP_PRODUCTS, SALES, valid_day_sql, with_ctes)

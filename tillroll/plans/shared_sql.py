@@ -1,6 +1,6 @@
 """SQL building blocks (DuckDB dialect) that state the shop's common rules.
 
-They are used by the reference queries that tests compare the Spark jobs
+They are used by the SQL statements that tests compare the Spark jobs
 with: current versions of order headers and lines, the valid day of an
 order, and the sales lines built from them.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the exact parts of ``tillroll.plans.sketches``."""
+"""DuckDB SQL stating what is returned by the exact parts of ``tillroll.plans.sketches``."""
 
 from tillroll.plans.shared_sql import CURRENT_ITEMS, CURRENT_ORDERS, DAYS, SALES, with_ctes
 
