@@ -50,3 +50,29 @@ def positions_within(df: DataFrame, group: list[str], order: list[Column], name:
     return (positioned.join(firsts, group)
             .withColumn(name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("bigint"))
             .drop("_gpos", "_gfirst"))
+
+
+# Rows per block when numbering by an integer position; each block is
+# numbered by one window partition.
+POSITION_BLOCK = 100_000
+
+
+def dense_positions(df: DataFrame, group: list[str], position: str, name: str = "pos",
+                    block: int = POSITION_BLOCK) -> DataFrame:
+    """1-based rank of each row within its group by an integer position column.
+
+    Positions are cut into blocks of ``block`` consecutive values.  Rows are
+    counted per (group, block); a running sum over those counts (a window over
+    one row per block) gives each block's offset, and a window over the rows
+    of one block gives the rest.  Every window partition is bounded by the
+    block size or the number of blocks, however large a group is, and nothing
+    is materialised.  Positions must be unique within a group.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(position) / block))
+    counts = blocked.groupBy(*group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    within = F.row_number().over(Window.partitionBy(*group, "_blk").orderBy(position))
+    return (blocked.join(offsets, [*group, "_blk"])
+            .withColumn(name, (F.col("_off") + within).cast("bigint"))
+            .drop("_blk", "_off"))

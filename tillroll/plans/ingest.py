@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.csv_load import (STATUS_COLUMNS, load_table, missing_status,
                                          parse_batches, parse_text)
-from tillroll.operators.ordering import positions_within
+from tillroll.operators.ordering import dense_positions
 from tillroll.plans.bundle import bundle_lines, section_ranges, _assign, write_sections
 from tillroll.plans.report import DEFAULT_AS_OF, DEFAULT_MONTHS, DEFAULT_TOP_N, top_customers_by
 from tillroll.session import cut_lineage, run_folder, write_table
@@ -139,7 +139,7 @@ def ingest_dataset(spark: SparkSession, landing_files: DataFrame, landing_lines:
 def ingest_bundles(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,
                    out_dir: str) -> DataFrame:
     units, batches, lines = bundle_batches(landing_files, landing_lines)
-    sections = positions_within(lines, ["unit_id", "table_name"], [F.col("line_no")], "_n")
+    sections = dense_positions(lines, ["unit_id", "table_name"], "line_no", "_n")
     write_sections(sections.select(F.col("unit_id").alias("file_id"),
                                    F.concat(F.col("table_name"), F.lit(".csv")).alias("section"),
                                    F.col("_n").alias("line_no"), "line"), f"{out_dir}/sections")
@@ -194,7 +194,7 @@ def csv_scan(landing_files: DataFrame, landing_lines: DataFrame) -> DataFrame:
     _, batches, lines = order_files(landing_files, landing_lines)
     readable = batches.where(~F.col("read_error")).select("unit_id", "table_name")
     _, rows = parse_batches(lines.join(readable, ["unit_id", "table_name"], "left_semi"), SPEC_BY_NAME["orders"])
-    numbered = positions_within(rows, ["unit_id"], [F.col("line_no")], "row_no")
+    numbered = dense_positions(rows, ["unit_id"], "line_no", "row_no")
     return numbered.select(F.col("unit_id").alias("file_id"), "row_no", "order_id", "customer_id",
                            "order_date", "total_amount")
 
