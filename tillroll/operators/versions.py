@@ -68,9 +68,14 @@ def _project(df: DataFrame, scope, stored: tuple[str, ...], keep: list[str] | No
 
 
 def current_order_headers(order_headers: DataFrame, scope: tuple[str, ...] = (),
-                          keep: list[str] | None = None) -> DataFrame:
-    """Order headers reduced to the last received row per order id."""
-    return latest_version(_project(order_headers, scope, HEADER_COLUMNS, keep), [*scope, "order_id"])
+                          keep: list[str] | None = None, keep_null_keys: bool = True) -> DataFrame:
+    """Order headers reduced to the last received row per order id.
+
+    Jobs that join headers to lines by order id pass ``keep_null_keys=False``:
+    a header without an id can never match a line.
+    """
+    return latest_version(_project(order_headers, scope, HEADER_COLUMNS, keep), [*scope, "order_id"],
+                          keep_null_keys=keep_null_keys)
 
 
 def current_order_items(order_items: DataFrame, scope: tuple[str, ...] = (),

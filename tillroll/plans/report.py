@@ -64,18 +64,21 @@ def _customer_ids(customers: DataFrame, scope: tuple[str, ...] = ()) -> DataFram
 
 def spender_lines(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
                   scope: tuple[str, ...] = ()) -> DataFrame:
-    """Counted lines of recent orders whose customer is in customers.
+    """Counted lines of recent orders that name a customer.
 
     Columns: scope, order_id, customer_id, day, product_id, quantity, amount.
+    Whether the customer exists is checked on the per-customer aggregates:
+    an inner join with the distinct customer ids there shuffles only the
+    small side, where filtering the orders would shuffle them once more.
     ``scope`` names columns that split the data into independent data sets
     (for example one per loaded drop); every key is then unique only within
     its scope.
     """
     cutoff = cutoff_day(as_of, months)
-    orders = (current_order_headers(tables.order_headers, scope, ["customer_id", "order_date"])
+    orders = (current_order_headers(tables.order_headers, scope, ["customer_id", "order_date"],
+                                    keep_null_keys=False)
               .select(*scope, "order_id", "customer_id", valid_day("order_date").alias("day"))
-              .where(F.col("customer_id").isNotNull() & (F.col("day") >= F.lit(cutoff)))
-              .join(_customer_ids(tables.customers, scope).distinct(), [*scope, "customer_id"], "left_semi"))
+              .where(F.col("customer_id").isNotNull() & (F.col("day") >= F.lit(cutoff))))
     lines = (current_order_items(tables.order_items, scope, ["order_id", "product_id", "quantity", "unit_price"])
              .select(*scope, "order_id", "product_id", "quantity", line_amount().alias("amount")))
     return orders.join(lines, [*scope, "order_id"])
@@ -113,7 +116,7 @@ def spend_totals(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_
                          F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
                          F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("total_spent"),
                          F.max("day").alias("last_order_date")))
-    return per_customer
+    return per_customer.join(_customer_ids(tables.customers, scope).distinct(), [*scope, "customer_id"])
 
 
 def customer_spend(tables: ShopTables, as_of=DEFAULT_AS_OF, months: int = DEFAULT_MONTHS,
@@ -145,7 +148,7 @@ def customer_category_spend(tables: ShopTables, as_of=DEFAULT_AS_OF,
              .join(categories, [*scope, "category_id"])
              .groupBy(*scope, "customer_id", "category_id", "category_name")
              .agg(F.sum("spent").cast(MONEY_SUM).alias("cat_spent")))
-    return spend
+    return spend.join(_customer_ids(tables.customers, scope).distinct(), [*scope, "customer_id"])
 
 
 def rank_categories(category_spend: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:

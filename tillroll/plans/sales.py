@@ -45,7 +45,7 @@ def sales_lines(tables: ShopTables, known_before: dt.datetime | None = None) ->
     if known_before is not None:
         headers = headers.where(F.col("received_at") < F.lit(known_before))
         items = items.where(F.col("received_at") < F.lit(known_before))
-    orders = (current_order_headers(headers)
+    orders = (current_order_headers(headers, keep=["customer_id", "order_date"], keep_null_keys=False)
               .select("order_id", "customer_id", valid_day("order_date").alias("day"))
               .where(F.col("day").isNotNull()))
     lines = (current_order_items(items)
