@@ -390,10 +390,11 @@ def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None
         return F.filter(runs, lambda a: months_before(a, months) <= day)
 
     earliest = min(python_months_before(d, months) for d in dates)
-    orders = (current_order_headers(tables.order_headers)
+    orders = (current_order_headers(tables.order_headers, keep=["customer_id", "order_date"],
+                                    keep_null_keys=False)
               .select("order_id", "customer_id", valid_day("order_date").alias("day"))
               .where(F.col("customer_id").isNotNull() & (F.col("day") >= F.lit(earliest))))
-    lines = (current_order_items(tables.order_items)
+    lines = (current_order_items(tables.order_items, keep=["order_id", "product_id", "quantity", "unit_price"])
              .select("order_id", "product_id", "quantity", line_amount().alias("amount")))
     spender = orders.join(lines, "order_id")
     ids = _customer_ids(tables.customers).distinct()
@@ -407,7 +408,7 @@ def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None
                    F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
                    F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("total_spent"),
                    F.max("day").alias("last_order_date"))
-              .join(ids, "customer_id", "left_semi"))
+              .join(ids, "customer_id"))
     rank = F.row_number().over(Window.partitionBy("as_of").orderBy(*_spend_order()))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= n).transform(cut_lineage)
 
