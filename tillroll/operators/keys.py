@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.broadcast import bounded_broadcast
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.operators.ordering import global_positions
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -40,30 +39,15 @@ def orphaned_values(child: DataFrame, column: str, parent: DataFrame, parent_key
 def assign_missing_keys(df: DataFrame, key: str) -> DataFrame:
     """Rows whose key is null, given new keys ``m+1 .. m+k`` above the largest key ``m``.
 
-    The keyless rows are sorted on all their columns (a range-partitioned,
-    distributed sort); each row's new key is the count of rows before it,
-    taken as per-partition counts plus an offset from a running sum over the
-    partition counts, a table with one row per partition.  The sorted rows are
-    checkpointed first so both passes see the same order, and identical rows
-    get interchangeable keys, so the same input gives the same rows on every
-    run.  Identical rows are split across partitions by an extra tie column.
+    The keyless rows are numbered in the order of all their columns with
+    distributed global positions (a range-partitioned sort plus
+    per-partition offsets).  Identical rows get interchangeable keys, so the
+    same input gives the same rows on every run; a tie column taken at the
+    scan lets the sort spread a flood of identical rows over many tasks.
     """
     others = [c for c in df.columns if c != key]
-    ensure_checkpoint_dir(df.sparkSession)
     largest = df.agg(F.max(key)).first()[0] or 0
-    keyless = df.where(F.col(key).isNull()).select(*others)
-    ordered = (keyless.withColumn("_tie", F.monotonically_increasing_id())
-               .orderBy(*[F.col(c).asc_nulls_first() for c in others], "_tie")
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint())
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    # One row per partition: the running sum is over a table the size of the
-    # partition count, never over the data.
-    offsets = counts.select(
-        "_part", "_first",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    numbered = ordered.join(bounded_broadcast(offsets, 1_000_000), "_part")
-    new_key = F.lit(largest) + F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
-    return numbered.select(new_key.cast("bigint").alias(key), *others).select(*df.columns)
+    keyless = (df.where(F.col(key).isNull()).select(*others)
+               .withColumn("_tie", F.monotonically_increasing_id()))
+    numbered = global_positions(keyless, [*[F.col(c).asc_nulls_first() for c in others], F.col("_tie")], "_n")
+    return numbered.select((F.lit(largest) + F.col("_n")).cast("bigint").alias(key), *others).select(*df.columns)

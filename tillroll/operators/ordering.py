@@ -38,20 +38,6 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> D
     return numbered.withColumn(name, position.cast("bigint")).drop("_part", "_mono", "_first", "_before")
 
 
-def positions_within(df: DataFrame, group: list[str], order: list[Column], name: str = "pos") -> DataFrame:
-    """1-based position of each row within its group, in the given order.
-
-    Built from global positions and each group's first position (a partial
-    aggregate), so a group holding a third of all rows is still numbered by
-    many tasks.
-    """
-    positioned = global_positions(df, [*[F.col(g) for g in group], *order], "_gpos")
-    firsts = positioned.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
-    return (positioned.join(firsts, group)
-            .withColumn(name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("bigint"))
-            .drop("_gpos", "_gfirst"))
-
-
 # Rows per block when numbering by an integer position; each block is
 # numbered by one window partition.
 POSITION_BLOCK = 100_000

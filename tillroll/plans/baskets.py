@@ -5,8 +5,6 @@ A basket is the set of distinct non-null products on an order's sales lines.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +66,6 @@ def frequent_itemsets(tables: ShopTables, min_support: float = MIN_SUPPORT) -> D
                     (F.col("freq") / F.lit(float(max(n_baskets, 1)))).cast("double").alias("support")))
 
 
-def min_basket_count(min_support: float, n_baskets: int) -> int:
-    """Smallest basket count meeting the support threshold."""
-    return int(math.ceil(min_support * n_baskets))
-
-
 def run_basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     return basket_pairs(ShopTables.read(spark, data_dir), min_orders)
 
