@@ -43,8 +43,10 @@ def sales_lines(tables: ShopTables, known_before: dt.datetime | None = None) ->
     """
     headers, items = tables.order_headers, tables.order_items
     if known_before is not None:
-        headers = headers.where(F.col("received_at") < F.lit(known_before))
-        items = items.where(F.col("received_at") < F.lit(known_before))
+        # Arrival times carry no zone; compare with a zone-less instant.
+        cut = F.lit(known_before.isoformat(sep=" ")).cast("timestamp_ntz")
+        headers = headers.where(F.col("received_at") < cut)
+        items = items.where(F.col("received_at") < cut)
     orders = (current_order_headers(headers, keep=["customer_id", "order_date"], keep_null_keys=False)
               .select("order_id", "customer_id", valid_day("order_date").alias("day"))
               .where(F.col("day").isNotNull()))
