@@ -39,7 +39,7 @@ def create_tables(spark: SparkSession, root: str, database: str = "tillroll_shop
     properties, since Parquet tables take no constraints.  Returns the
     declared schema, one row per table and column.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
     for spec in SPECS:
         refs = ";".join(f"{c}->{p}.{k}" for c, p, k in spec.references)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({spec.ddl}) USING parquet "
