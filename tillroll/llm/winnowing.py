@@ -140,8 +140,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark match."""
     rows = docs.select(F.xxhash64("text").alias("row"), "text")
     _, found = find_leaks(rows, benchmark.select(F.col("item_id").alias("row"), "text"))
-    leaked = found.select(F.col("row").alias("_leaked")).distinct()
-    return docs.join(leaked, F.xxhash64("text") == F.col("_leaked"), "left_anti")
+    leaked = found.select("row").distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["row"], "left_anti")
 
 
 def run_winnowing(spark: SparkSession, data_dir: str) -> DataFrame:
