@@ -68,7 +68,7 @@ class MonotoneSequence:
     def decode(self) -> np.ndarray:
         high = np.flatnonzero(np.unpackbits(self.high))[:self.size] - np.arange(self.size)
         low = np.zeros((self.size, 64), np.uint8)
-        low[:, 64 - self.low_bits:] = np.unpackbits(self.low)[:self.size * self.low_bits].reshape(self.size, -1)
+        low[:, 64 - self.low_bits:] = np.unpackbits(self.low)[:self.size * self.low_bits].reshape(self.size, self.low_bits)
         return high.astype(np.uint64) << np.uint64(self.low_bits) | np.packbits(low, axis=1).view(">u8").ravel().astype(np.uint64)
 
 
