@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.stored import keep
@@ -200,7 +200,10 @@ def _count_windows(segments: DataFrame) -> DataFrame:
 
     windows = keep(segments.mapInArrow(hash_windows, "mark long, segment long, first long, window long"), "common_windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return windows.join(twice, "window").select("mark", "segment", "first", (F.col("first") + 1).alias("last"))
+    # Consecutive windows of a segment keep the same distance from their row number.
+    number = F.row_number().over(Window.partitionBy("mark", "segment").orderBy("first"))
+    return (windows.join(twice, "window").withColumn("run", F.col("first") - number).groupBy("mark", "segment", "run")
+            .agg(F.min("first").alias("first"), (F.max("first") + 1).alias("last")).drop("run"))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -213,8 +216,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     distinct = segments.groupBy("mark", "segment").agg(F.count("*").alias("n"), place, F.max("again").alias("again"))
     distinct = keep(distinct.select("mark", "segment", "n", "place.*", "again"), "distinct_segments")
     size = F.col("windows") + WINDOW
-    marks = (distinct.groupBy("mark").agg(F.count("*").alias("segments"), F.max("again").alias("inner"), F.sum(size).alias("total"),
-                                          F.max("n").alias("most"))
+    marks = (distinct.groupBy("mark").agg(F.count("*").alias("segments"), F.max("again").alias("inner"), F.sum(size).alias("total"))
              .where("segments > 1 OR inner"))
     marks = keep(marks.select("mark", (F.col("total") > INDEX_BYTES).alias("common"), "total"), "shared_marks")
     wanted = distinct.join(marks, "mark").select("key", "mark", "segment", "start", "windows")
