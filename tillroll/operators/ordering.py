@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.broadcast import bounded_broadcast
 from tillroll.session import ensure_checkpoint_dir
 
-# The offsets table has one row per sorted partition.
-MAX_PARTITIONS = 1_000_000
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
@@ -33,7 +30,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> D
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    numbered = ordered.join(bounded_broadcast(offsets, MAX_PARTITIONS), "_part")
+    numbered = ordered.join(offsets, "_part")
     position = F.col("_before") + (F.col("_mono") - F.col("_first")) + 1
     return numbered.withColumn(name, position.cast("bigint")).drop("_part", "_mono", "_first", "_before")
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.draws import uniform_date, uniform_int, uniform_member, weighted_choice
 from tillroll.functions.money import MONEY, line_amount
 from tillroll.functions.text import email_address, sku_code
-from tillroll.operators.broadcast import bounded_broadcast
 from tillroll.session import run_folder, write_table
 from tillroll.sources.tables import read_table
 
@@ -39,10 +38,10 @@ LAST_NAMES = (
     "Quarrie", "Rushworth", "Saltonstall", "Thistlewood", "Underdown", "Vellacott", "Whitlock",
     "Yarwood", "Ashburner", "Blencowe", "Cotterill", "Drinkwater", "Eastaugh", "Fothergill",
 )
-# Twelve category names of the generated shop, numbered from 1 in this order.
+# The shop's twelve category names, numbered from 1 in this order.
 CATEGORY_NAMES = (
-    "Audio & Video", "Kitchen & Dining", "Camping & Hiking", "Bath & Body", "Puzzles & Games",
-    "Reading", "Apparel", "Pet Care", "Car Care", "Yard & Garden", "Desk & Office", "Pantry",
+    "Audio & Video", "Kitchen Tools", "Camping Gear", "Skin Care", "Board Games", "Stationery",
+    "Footwear", "Pet Care", "Car Care", "Garden Tools", "Home Décor", "Pantry",
 )
 # Product names are an adjective (15) and an item (20), joined by one space.
 PRODUCT_ADJECTIVES = (
@@ -63,7 +62,6 @@ MULTIPLIER_MILLIONTHS = (900_000, 1_050_000)
 EMAIL_NUMBER = (1, 9999)
 # Orders per block when numbering lines; each block's lines are numbered in one task.
 LINE_ID_BLOCK = 100_000
-PRODUCT_BROADCAST_ROWS = 2_000_000
 
 
 def distinct_count(df: DataFrame, key: str) -> int:
@@ -160,8 +158,10 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = DEF
         uniform_int(seed, "product", line_key, 1, n_products).alias("product_id"),
         uniform_int(seed, "quantity", line_key, *QUANTITY).alias("quantity"),
         multiplier.alias("_m"))
-    prices = bounded_broadcast(products.select("product_id", "price"), PRODUCT_BROADCAST_ROWS)
-    unit_price = F.round(F.col("price") * F.col("_m").cast("decimal(20,0)") / F.lit(1_000_000), 2).cast(MONEY)
+    prices = products.select("product_id", "price")
+    # Whole cents times millionths, rounded half up once.
+    cents = F.expr("(CAST(price * 100 AS BIGINT) * _m + 500000) DIV 1000000")
+    unit_price = (cents.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
     return (drawn.join(prices, "product_id")
             .select("order_item_id", "order_id", "product_id", "quantity", unit_price.alias("unit_price")))
 

@@ -359,8 +359,6 @@ def run_top_by_spend(spark, data_dir, as_of=DEFAULT_AS_OF, months=DEFAULT_MONTHS
 
 MONTHLY_FIRST_AS_OF = dt.date(2024, 2, 1)
 MONTHLY_LAST_AS_OF = dt.date(2026, 1, 1)
-# Product-to-category mappings up to this many rows are broadcast.
-CATEGORY_MAP_BROADCAST_ROWS = 2_000_000
 
 
 def month_firsts(first: dt.date, last: dt.date) -> list[dt.date]:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import as_date, month_start, python_months_before, valid_day
 from tillroll.functions.money import MONEY_SUM, line_amount, zero_money
-from tillroll.operators.broadcast import bounded_broadcast
 from tillroll.operators.ordering import global_positions
 from tillroll.operators.versions import current_order_headers, current_order_items, representative
 from tillroll.session import cut_lineage, run_folder, write_table
@@ -30,8 +29,6 @@ RFM_AS_OF = dt.date(2026, 1, 1)
 TRAILING_AS_OF = dt.date(2025, 7, 1)
 REPEAT_WINDOW_DAYS = 90
 TOP_PRODUCTS_K = 5
-# Product-to-category mappings up to this many rows are broadcast.
-CATEGORY_MAP_BROADCAST_ROWS = 2_000_000
 
 
 def sales_lines(tables: ShopTables, known_before: dt.datetime | None = None) -> DataFrame:
@@ -69,7 +66,7 @@ def product_categories(tables: ShopTables) -> DataFrame:
 
 
 def _with_category(lines: DataFrame, tables: ShopTables) -> DataFrame:
-    mapping = bounded_broadcast(product_categories(tables), CATEGORY_MAP_BROADCAST_ROWS)
+    mapping = product_categories(tables)
     return lines.join(mapping, "product_id", "left")
 
 
