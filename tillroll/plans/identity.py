@@ -17,8 +17,6 @@ from tillroll.functions.text import normal_email, strip_unicode
 from tillroll.session import cut_lineage
 from tillroll.sources.tables import read_table
 
-MAX_ROUNDS = 64
-
 
 def _star_edges(members: DataFrame, key: list[str]) -> DataFrame:
     """Link every id of a key group to the group's smallest id.
@@ -50,12 +48,12 @@ def customer_links(customers: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, label) where label is the smallest vertex of its component."""
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.groupBy(F.col("src").alias("v"))
                          .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         # Each vertex takes the smallest label among its neighbours and itself.
         neighbour = (edges.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
                      .groupBy(F.col("src").alias("v")).agg(F.min("nl").alias("nl")))
@@ -70,7 +68,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def linked_customer_groups(customers: DataFrame) -> DataFrame:
