@@ -14,13 +14,18 @@ SHOP_VIEWS = ("customers", "categories", "products", "order_headers", "order_ite
 # current line, written in plain SQL against the registered views.
 DEFAULT_STATEMENT = """
 WITH cur_items AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY received_at DESC) AS rn
-    FROM order_items WHERE order_item_id IS NOT NULL) WHERE rn = 1
+  SELECT latest.* FROM (
+    SELECT max_by(struct(order_id, quantity, unit_price), received_at) AS latest
+    FROM order_items WHERE order_item_id IS NOT NULL GROUP BY order_item_id)
+  UNION ALL
+  SELECT order_id, quantity, unit_price FROM order_items WHERE order_item_id IS NULL
+), cur_orders AS (
+  SELECT order_id, max_by(customer_id, received_at) AS customer_id
+  FROM order_headers WHERE order_id IS NOT NULL GROUP BY order_id
 )
 SELECT o.customer_id, count(DISTINCT o.order_id) AS n_orders,
        sum(i.quantity * i.unit_price) AS spend
-FROM order_headers o JOIN cur_items i ON i.order_id = o.order_id
+FROM cur_orders o JOIN cur_items i ON i.order_id = o.order_id
 WHERE o.customer_id IS NOT NULL
 GROUP BY o.customer_id
 """
