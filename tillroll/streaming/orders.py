@@ -206,13 +206,15 @@ def watermarked_daily_revenue(spark: SparkSession, headers_src: str, root: str,
     The event time is the order's day.  A day is emitted once, when the
     watermark (latest day seen less ``lateness_days``) passes it; rows for a
     day already closed are dropped, as are re-sends of an order within the
-    watermark.  Days still open when the input ends are not emitted.
+    watermark.  An order dated after its arrival is set aside, since its day
+    would close all days before it.  Days still open when the input ends are
+    not emitted.
     """
     paths = Layout(root)
     stream = (file_stream(spark, headers_src, HEADERS)
-              .select("order_id", "total_amount",
+              .select("order_id", "total_amount", "received_at",
                       F.to_timestamp(valid_day("order_date")).alias("event_time"))
-              .where(F.col("event_time").isNotNull())
+              .where(F.col("event_time").isNotNull() & (F.col("event_time") <= F.col("received_at")))
               .withWatermark("event_time", f"{lateness_days} days")
               .dropDuplicatesWithinWatermark(["order_id"])
               .groupBy(F.window("event_time", "1 day").alias("w"))
