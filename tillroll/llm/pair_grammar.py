@@ -16,6 +16,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_batches import NOT_SPACE, slices, utf8
+from tillroll.llm.text_batches import LOWER, NOT_SPACE, ByteHashes, slices, utf8
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # A pair becomes a rule while it occurs this often; each pass adds up to so many rules.
 LEAST_COUNT = 16
 RULES_PER_PASS = 2048
 PASSES = 8
 SYMBOLS = 1 << 16
-# Encoded words that a worker remembers between blocks.
-REMEMBERED_WORDS = 400_000
+# Encoded words that a worker remembers between blocks and tasks.
+REMEMBERED_WORDS = 900_000
+# New words are encoded in lines of so many, with this word between them.
+LINE_WORDS = 64
+BETWEEN = "~"
 
 BLOCK_FORMAT = ("shard int, block int, doc_ids array<bigint>, doc_tokens array<int>, n_tokens bigint, first_rule int, "
                 "passes array<int>, rules binary, lengths binary, sequence binary")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> "WordEncoder":
+    """The worker's encoder, with the words it remembers from earlier tasks."""
+    return WordEncoder(tokenizer_file)
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -55,11 +65,35 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.first_free = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}  # by the word's hash
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ignores_case = self._ids("Ab") == self._ids("ab")
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, new: dict[int, str]) -> None:
+        """Encode new words (by hash) and remember them; those that hold the separator are encoded alone."""
+        plain, other = ([(h, w) for h, w in new.items() if (BETWEEN in w) == alone] for alone in (False, True))
+        cuts = range(0, len(plain), LINE_WORDS)
+        lines = [f" {BETWEEN} ".join([w for _, w in plain[i:i + LINE_WORDS]]) for i in cuts]
+        encoded = self.tokenizer.encode_batch_fast(lines + [w for _, w in other], add_special_tokens=False)
+        (mark,) = self._ids(BETWEEN)
+        for i, line in zip(cuts, encoded):
+            ids = np.array(line.ids, np.uint32)
+            raw, start = ids.tobytes(), 0
+            for (word, _), end in zip(plain[i:i + LINE_WORDS], [*np.flatnonzero(ids == mark).tolist(), len(ids)]):
+                self.known[word] = raw[4 * start:4 * end]
+                start = end + 1
+        for (word, _), found in zip(other, encoded[len(lines):]):
+            self.known[word] = array("I", found.ids).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``, and the number of ids per text."""
         data, bounds = utf8(texts)
+        lower = LOWER[data]
+        if self.ignores_case and not any(s in lower.tobytes() for s in self.special):  # case matters in special tokens
+            data = lower
         solid = np.zeros(len(data) + 2, bool)
         solid[1:-1] = NOT_SPACE[data]
         cuts = solid[1:-1] & ~solid[:-2]
@@ -69,24 +103,26 @@ class WordEncoder:
         cuts[stop[(before < 0x80) & _ALNUM[before]]] = True
         cuts[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cuts)
-        offsets = np.append(starts, len(data)).astype(np.int32)
-        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
-        coded = pieces.dictionary_encode()
+        ends = np.append(starts[1:], len(data))
+        coded = pa.array(ByteHashes.of(data).ranges(starts, ends)).dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.int64)
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+        # The dictionary is in order of first appearance, which is where the codes reach a new height.
+        places = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
+        raw = data.tobytes()
+        self._learn({h: raw[a:b].decode() for h, a, b in zip(distinct, starts[places].tolist(), ends[places].tolist())
+                     if h not in self.known})
         stored = [*map(self.known.__getitem__, distinct), array("I", [end_id]).tobytes()]
         sizes = np.fromiter(map(len, stored), np.int64, len(stored)) // 4
         flat = np.frombuffer(b"".join(stored), np.uint32)
         first = np.searchsorted(starts, bounds)
-        code = np.insert(coded.indices.to_numpy().astype(np.int64), first[1:], len(distinct))
+        code = np.insert(codes, first[1:], len(distinct))
         count = sizes[code]
-        ends = np.cumsum(count)
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[code] - ends + count, count) + np.arange(ends[-1])]
-        return ids, np.diff(np.append(0, ends[first[1:] + np.arange(len(texts))]))
+        total = np.cumsum(count)
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[code] - total + count, count) + np.arange(total[-1])]
+        return ids, np.diff(np.append(0, total[first[1:] + np.arange(len(texts))]))
 
 
 _ALNUM = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
@@ -153,9 +189,9 @@ def build_grammar(ids: np.ndarray, doc_ends: np.ndarray, first_rule: int) -> Gra
         chosen = np.sort(np.array(chosen[:SYMBOLS - first_rule - len(rules)], np.uint32))
         if not len(chosen):
             break
-        is_left = np.zeros(SYMBOLS, bool)
-        is_left[chosen >> np.uint32(16)] = True
-        at = np.flatnonzero(is_left[sequence[:-1]] & ~closed[:-1])
+        is_left, is_right = np.zeros((2, SYMBOLS), bool)
+        is_left[chosen >> np.uint32(16)] = is_right[chosen & np.uint32(0xFFFF)] = True
+        at = np.flatnonzero(is_left[sequence[:-1]] & is_right[sequence[1:]] & ~closed[:-1])
         rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         at, rule = (x[chosen[rule] == pairs[at]] for x in (at, rule))
         symbols = first_rule + len(rules) + np.arange(len(chosen))
@@ -192,7 +228,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> DataFrame:
     order = ["doc_id", F.xxhash64("text")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         shard = TaskContext.get().partitionId()
         for block, part in enumerate(slices(batches, limit=BLOCK_BYTES)):
             ids, counts = encoder.encode(part.column("text"))
