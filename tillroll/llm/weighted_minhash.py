@@ -27,6 +27,8 @@ BANDS, ROWS = 10, 3
 # Pairs whose samples agree less often than this are not read again: at a
 # similarity of 0.8, one pair in 100,000 falls below it.
 LEAST_AGREEMENT = 0.47
+# Buckets are compared pair by pair once that takes no more pairs than this for each text in them.
+PAIRS_PER_TEXT = 50
 # Document frequencies are counted in a table of fixed size.  A rare shingle shares its slot
 # with others, which bounds its weight; frequent shingles stand out and weigh less.
 SLOTS = 1 << 18
@@ -146,6 +148,12 @@ class Candidates:
     texts: DataFrame  # key, text; each key once
     idf: np.ndarray
 
+    def likely(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose samples agree often enough to read the texts again."""
+        left, right = (self.signed.select(F.col("key").alias(k), F.col("samples").alias(f"s{k}")) for k in "ab")
+        agree = _agreement("sa", "sb") >= LEAST_AGREEMENT
+        return pairs.join(left, "a").join(right, "b").where(agree).select("a", "b")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
         idf = self.idf
@@ -167,40 +175,55 @@ def _agreement(a: str, b: str) -> F.Column:
 def group_texts(texts: DataFrame) -> DataFrame:
     """(key, component) of every text of ``texts`` (key, text) that is similar to another; equal keys are equal texts.
 
-    In each bucket of a band all texts are first compared with one of them,
-    which joins large groups without comparing all their pairs.  What a bucket
-    then still holds of different groups is compared pair by pair, so every
-    pair of a bucket is either compared or already in one group.
+    Texts that agree in a band share a bucket, whose pairs are compared.  While
+    that would take many pairs, each bucket that holds several groups first has
+    all its texts compared with one of them, another one each time, which joins
+    large groups without comparing all their pairs.  Either way every pair of a
+    bucket is compared or already in one group.
     """
     idf = inverse_frequencies(texts)
     signs = keep(sign_texts(texts, idf).dropDuplicates(["key"]), "text_samples")
     members = signs.select("key", F.explode("bands").alias("bucket"))
-    first = members.groupBy("bucket").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = keep(members.join(first, "bucket"), "text_buckets")
-    likely = F.col("agreement") >= LEAST_AGREEMENT
-    both = [signs.select(F.col("key").alias(k), F.col("samples").alias(f"s{k}")) for k in "ab"]
-    stars = buckets.select("a", F.col("key").alias("b")).where("a <> b").distinct()
-    stars = keep(stars.join(both[0], "a").join(both[1], "b").withColumn("agreement", _agreement("sa", "sb"))
-                 .where(likely).select("a", "b"), "text_stars")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = keep(members.join(shared, "bucket"), "text_buckets")
     involved = buckets.select("key").distinct()
     some = keep(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]), "similar_texts")
     compared = Candidates(signs, some, idf)
-    links = keep(compared.verified(stars), "text_links")
-    groups = components(links, "text_groups").withColumnRenamed("node", "key")
 
-    left = buckets.join(groups, "key", "left").select("bucket", "key", F.coalesce("component", "key").alias("component"))
-    mixed = left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    left = keep(left.join(mixed.select("bucket"), "bucket").join(signs.select("key", "samples"), "key"), "mixed_buckets")
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
+    groups, turn = links.toDF("key", "component"), 0
+    while True:
+        mixed = _mixed_buckets(buckets, groups, turn)
+        sizes = mixed.groupBy("bucket").agg(F.count("*").alias("n"))
+        if (sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) <= PAIRS_PER_TEXT * involved.count():
+            break
+        stars = mixed.where("component <> pivot.component").select(F.col("pivot.key").alias("a"), F.col("key").alias("b"))
+        new = keep(compared.verified(compared.likely(stars.distinct())), "text_links")
+        if new.isEmpty():
+            break
+        links, turn = links.union(new), turn + 1
+        groups = components(links, "text_groups").withColumnRenamed("node", "key")
+
+    left = keep(mixed.drop("pivot").join(signs.select("key", "samples"), "key"), "mixed_buckets")
     a, b = (left.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("key", "component", "samples"))) for k in "ab")
     rest = (a.join(b, (a["bucket"] == b["bucket"]) & (F.col("key_a") < F.col("key_b")) & (F.col("component_a") != F.col("component_b"))
                    & (_agreement("samples_a", "samples_b") >= LEAST_AGREEMENT))
             .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
-    more = keep(compared.verified(rest.join(stars, ["a", "b"], "left_anti")), "text_links")
+    more = keep(compared.verified(rest), "text_links")
     if more.isEmpty():
         return groups
     return components(links.union(more), "text_groups").withColumnRenamed("node", "key")
 
 
+def _mixed_buckets(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Rows (bucket, key, component, pivot) of the buckets that hold several groups; the pivot changes with the turn."""
+    placed = buckets.join(groups, "key", "left").select("bucket", "key", F.coalesce("component", "key").alias("component"))
+    pivot = F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("order"), "key", "component")).alias("pivot")
+    several = (placed.groupBy("bucket").agg(pivot, F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x <> y").select("bucket", "pivot"))
+    return keep(placed.join(several, "bucket"), "mixed_buckets")
+
+
 def text_key() -> F.Column:
     """Equal for equal texts; a null text counts as empty."""
     return F.xxhash64(F.coalesce("text", F.lit("")))
