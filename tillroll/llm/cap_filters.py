@@ -20,15 +20,17 @@ from tillroll.llm.stored import components, keep
 from tillroll.sources.tables import read_table
 
 LEAST_COSINE = 0.93
-# CODE_WORDS squared filters, each passed by one vector in 30,000, leave a vector in about 25.
-CODE_WORDS = 900
+# Each code has CODE_WORDS squared filters, each passed by one vector in 30,000.  A vector may have
+# few filters in one code, so several independent codes are used; together they give it about 90.
+CODES = 8
+CODE_WORDS = 600
 LEAST_SCORE = 4.0
 SEED = 7
 
 
-def _codes(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _code(size: int, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation and the code words of both halves, the same in every task."""
-    random = np.random.default_rng([SEED, size])
+    random = np.random.default_rng([SEED, size, number])
     turn, _ = np.linalg.qr(random.standard_normal((size, size)))
     half = (size + 1) // 2
     return turn, random.standard_normal((half, CODE_WORDS)), random.standard_normal((size - half, CODE_WORDS))
@@ -36,18 +38,17 @@ def _codes(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def filters_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(vector number, filter) for every filter whose direction a vector exceeds."""
-    turn, left, right = _codes(vectors.shape[1])
-    turned = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ turn
-    a, b = turned[:, :len(left)] @ left, turned[:, len(left):] @ right
-    if not len(right):
-        b = np.zeros((len(vectors), 1))
     rows, found = [], []
-    for i, (x, y) in enumerate(zip(a, b)):
-        # Only words that can reach the score with the other half's best word matter.
-        p, q = np.flatnonzero(x >= LEAST_SCORE - y.max()), np.flatnonzero(y >= LEAST_SCORE - x.max())
-        u, v = np.nonzero(x[p][:, None] + y[q] >= LEAST_SCORE)
-        rows.append(np.full(len(u), i))
-        found.append(p[u] * CODE_WORDS + q[v])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for number in range(CODES):
+        turn, left, right = _code(vectors.shape[1], number)
+        turned = unit @ turn
+        for i, (x, y) in enumerate(zip(turned[:, :len(left)] @ left, turned[:, len(left):] @ right)):
+            # Only words that can reach the score with the other half's best word matter.
+            p, q = np.flatnonzero(x >= LEAST_SCORE - y.max()), np.flatnonzero(y >= LEAST_SCORE - x.max())
+            u, v = np.nonzero(x[p][:, None] + y[q] >= LEAST_SCORE)
+            rows.append(np.full(len(u), i))
+            found.append((number * CODE_WORDS + p[u]) * CODE_WORDS + q[v])
     return np.concatenate(rows), np.concatenate(found)
 
 
