@@ -118,6 +118,30 @@ def test_near_copies_share_a_group_and_others_do_not(spark, folder, rows):
     assert all(n == 1 for n in Counter(r.group_id for r in found if r.kept).values())
 
 
+def test_large_buckets_give_the_same_groups(spark, folder, monkeypatch):
+    wanted = weighted_minhash.run_weighted_minhash(spark, folder).collect()
+    monkeypatch.setattr(weighted_minhash, "SMALL_BUCKET", 1)
+    monkeypatch.setattr(weighted_minhash, "PAIRS_PER_TEXT", 0)
+    monkeypatch.setattr(weighted_minhash, "BLOCK_BYTES", 5000)
+    _same(weighted_minhash.run_weighted_minhash(spark, folder).collect(), wanted)
+
+
+def test_a_block_of_texts_compares_like_single_pairs():
+    rng = random.Random(9)
+    base = _prose(rng, 150).split()
+    texts = [None, "", "ba ke"]
+    for changes in range(40):
+        copy = base + base[:changes % 7 * 5]
+        for _ in range(changes % 9):
+            copy[rng.randrange(len(copy))] = "changed"
+        texts.append(" ".join(copy))
+    idf = np.linspace(1, 9, weighted_minhash.SLOTS).astype(np.float32)
+    i, j = np.triu_indices(len(texts), 1)
+    single = weighted_minhash.similarities(pa.array([texts[x] for x in i]), pa.array([texts[x] for x in j]), idf)
+    near = weighted_minhash.all_similar(pa.array(texts), idf)[i, j]
+    assert (near == (single >= weighted_minhash.LEAST_SIMILARITY)).all() and 0 < near.sum() < len(near)
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))

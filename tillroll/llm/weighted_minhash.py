@@ -27,8 +27,16 @@ BANDS, ROWS = 10, 3
 # Pairs whose samples agree less often than this are not read again: at a
 # similarity of 0.8, one pair in 100,000 falls below it.
 LEAST_AGREEMENT = 0.47
-# Buckets are compared pair by pair once that takes no more pairs than this for each text in them.
-PAIRS_PER_TEXT = 50
+# All texts of a bucket are compared once that takes no more pairs than this for each text in them,
+# or once a turn of comparing with PIVOTS texts leaves more than LEAST_PROGRESS of the pairs.
+PAIRS_PER_TEXT = 1000
+PIVOTS = 8
+# Larger buckets are compared in pairs of blocks of about so many bytes, counting TEXT_BYTES more for each text.
+SMALL_BUCKET = 32
+BLOCK_BYTES = 1 << 19
+TEXT_BYTES = 1000
+FEATURES_AT_ONCE = 4096
+LEAST_PROGRESS = 0.8
 # Document frequencies are counted in a table of fixed size.  A rare shingle shares its slot
 # with others, which bounds its weight; frequent shingles stand out and weigh less.
 SLOTS = 1 << 18
@@ -140,6 +148,30 @@ def similarities(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray
     return shared / np.maximum(total - shared, 1e-12)
 
 
+def all_similar(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """Whether each two of ``texts`` are similar enough, as a square table.
+
+    The n-th occurrence of a shingle in a text is a feature of its own, so the
+    weight that two texts share is a product of their rows of features.
+    """
+    text, shingle, count = weighted_shingles(texts)
+    first = np.repeat(np.cumsum(count) - count, count)
+    text, shingle = np.repeat(text, count), np.repeat(shingle, count)
+    weight = idf[(shingle % np.uint64(SLOTS)).astype(np.int64)]
+    total = np.bincount(text, weight, len(texts))
+    _, feature, used = np.unique(mix(shingle + mix(np.arange(len(text)) - first)), return_inverse=True, return_counts=True)
+    common = np.flatnonzero(used[feature] > 1)
+    common = common[np.argsort(feature[common], kind="stable")]
+    _, feature = np.unique(feature[common], return_inverse=True)
+    shared = np.zeros((len(texts), len(texts)))
+    for low in range(0, int(feature[-1]) + 1 if len(feature) else 0, FEATURES_AT_ONCE):
+        part = slice(*np.searchsorted(feature, [low, low + FEATURES_AT_ONCE]))
+        rows = np.zeros((len(texts), FEATURES_AT_ONCE), np.float32)
+        rows[text[common[part]], feature[part] - low] = np.sqrt(weight[common[part]])
+        shared += rows @ rows.T
+    return shared >= LEAST_SIMILARITY * np.maximum(total[:, None] + total[None, :] - shared, 1e-12)
+
+
 @dataclass
 class Candidates:
     """Signed texts and what is needed to compare two of them."""
@@ -167,6 +199,29 @@ class Candidates:
         return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long")
 
 
+    def linked_in_blocks(self, members: DataFrame) -> DataFrame:
+        """Links (a, b) that join all similar texts which share a bucket of ``members`` (bucket, key)."""
+        idf = self.idf
+
+        def link(block: pa.Table) -> pa.Table:
+            near = all_similar(block.column("text").combine_chunks(), idf)
+            np.fill_diagonal(near, True)
+            label, old = np.arange(len(near)), None
+            while old is None or (label != old).any():
+                old, label = label, np.where(near, label, len(near)).min(axis=1)
+            linked = np.flatnonzero(label != np.arange(len(near)))
+            key = block.column("key").to_numpy()
+            return pa.table({"a": key[label[linked]], "b": key[linked]})
+
+        sized = members.select("bucket", "key").join(self.texts.select("key", F.octet_length("text").alias("bytes")), "key")
+        blocks = sized.groupBy("bucket").agg(F.ceil(F.sum(F.coalesce("bytes", F.lit(0)) + TEXT_BYTES) / BLOCK_BYTES).alias("blocks"))
+        own = F.pmod(F.xxhash64("key", F.lit("block")), "blocks")
+        placed = (members.select("bucket", "key").join(blocks, "bucket")
+                  .select("bucket", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+                  .select("bucket", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+        return (placed.join(self.texts, "key").groupBy("bucket", "i", "j").applyInArrow(link, "a long, b long").distinct())
+
+
 def _agreement(a: str, b: str) -> F.Column:
     same = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)
     return F.size(same) / (BANDS * ROWS)
@@ -175,53 +230,67 @@ def _agreement(a: str, b: str) -> F.Column:
 def group_texts(texts: DataFrame) -> DataFrame:
     """(key, component) of every text of ``texts`` (key, text) that is similar to another; equal keys are equal texts.
 
-    Texts that agree in a band share a bucket, whose pairs are compared.  While
-    that would take many pairs, each bucket that holds several groups first has
-    all its texts compared with one of them, another one each time, which joins
-    large groups without comparing all their pairs.  Either way every pair of a
-    bucket is compared or already in one group.
+    Texts that agree in a band share a bucket.  While many pairs of a bucket lie
+    in different groups, all its texts are compared with a few central ones, other
+    ones each time, which joins large groups without comparing all their pairs.
+    Once few pairs are left, or that no longer helps, the texts outside a bucket's
+    largest group are compared with all others: by pairs in small buckets, by
+    blocks in large ones.  So every pair is compared or already in one group.
     """
     idf = inverse_frequencies(texts)
     signs = keep(sign_texts(texts, idf).dropDuplicates(["key"]), "text_samples")
     members = signs.select("key", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = keep(members.join(shared, "bucket"), "text_buckets")
-    involved = buckets.select("key").distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = members.join(shared, "bucket")
+    # The least changed text of a group of copies has most company in its buckets.
+    involved = keep(buckets.groupBy("key").agg(F.sum("n").alias("company"), F.collect_list("bucket").alias("buckets")), "text_buckets")
+    buckets = involved.select("key", "company", F.explode("buckets").alias("bucket"))
     some = keep(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]), "similar_texts")
     compared = Candidates(signs, some, idf)
+    few = PAIRS_PER_TEXT * some.count()
 
     links = texts.sparkSession.createDataFrame([], "a long, b long")
-    groups, turn = links.toDF("key", "component"), 0
+    groups, turn, before = links.toDF("key", "component"), 0, float("inf")
     while True:
         mixed = _mixed_buckets(buckets, groups, turn)
-        sizes = mixed.groupBy("bucket").agg(F.count("*").alias("n"))
-        if (sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) <= PAIRS_PER_TEXT * involved.count():
+        pairs = mixed.agg(F.sum(F.when(F.col("component") != F.col("largest"), F.col("n")))).first()[0] or 0
+        if pairs <= few or pairs > LEAST_PROGRESS * before:
             break
-        stars = mixed.where("component <> pivot.component").select(F.col("pivot.key").alias("a"), F.col("key").alias("b"))
+        stars = (mixed.select("key", "component", F.explode("pivots").alias("pivot")).where("component <> pivot.component")
+                 .select(F.col("pivot.key").alias("a"), F.col("key").alias("b")))
         new = keep(compared.verified(compared.likely(stars.distinct())), "text_links")
-        if new.isEmpty():
-            break
-        links, turn = links.union(new), turn + 1
+        links, turn, before = links.union(new), turn + 1, pairs
         groups = components(links, "text_groups").withColumnRenamed("node", "key")
 
-    left = keep(mixed.drop("pivot").join(signs.select("key", "samples"), "key"), "mixed_buckets")
-    a, b = (left.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("key", "component", "samples"))) for k in "ab")
-    rest = (a.join(b, (a["bucket"] == b["bucket"]) & (F.col("key_a") < F.col("key_b")) & (F.col("component_a") != F.col("component_b"))
-                   & (_agreement("samples_a", "samples_b") >= LEAST_AGREEMENT))
+    blocks = keep(compared.linked_in_blocks(mixed.where(F.col("n") > SMALL_BUCKET)), "text_links")
+    left = mixed.where(F.col("n") <= SMALL_BUCKET).select("bucket", "key", "component", "largest").join(signs.select("key", "samples"), "key")
+    left = keep(left, "mixed_buckets")
+    a, b = (left.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("key", "component", "largest", "samples"))) for k in "ab")
+    a, in_largest = a.where("component_a <> largest_a"), F.col("component_b") == F.col("largest_b")
+    rest = (a.join(b, (a["bucket"] == b["bucket"]) & (in_largest | (F.col("key_a") < F.col("key_b")))
+                   & (F.col("component_a") != F.col("component_b")) & (_agreement("samples_a", "samples_b") >= LEAST_AGREEMENT))
             .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
-    more = keep(compared.verified(rest), "text_links")
+    more = keep(compared.verified(rest).union(blocks), "text_links")
     if more.isEmpty():
         return groups
     return components(links.union(more), "text_groups").withColumnRenamed("node", "key")
 
 
 def _mixed_buckets(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Rows (bucket, key, component, pivot) of the buckets that hold several groups; the pivot changes with the turn."""
-    placed = buckets.join(groups, "key", "left").select("bucket", "key", F.coalesce("component", "key").alias("component"))
-    pivot = F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("order"), "key", "component")).alias("pivot")
-    several = (placed.groupBy("bucket").agg(pivot, F.min("component").alias("x"), F.max("component").alias("y"))
-               .where("x <> y").select("bucket", "pivot"))
-    return keep(placed.join(several, "bucket"), "mixed_buckets")
+    """The texts of the buckets that hold several groups.
+
+    Rows (bucket, key, component, n, largest, pivots): n texts in the bucket, its
+    largest group, and up to PIVOTS central texts, which change with the turn.
+    """
+    placed = buckets.join(groups, "key", "left").select("bucket", "key", "company", F.coalesce("component", "key").alias("component"))
+    part = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(PIVOTS)).alias("part")
+    pivots = (placed.groupBy("bucket", part).agg(F.max(F.struct("company", "key", "component")).alias("pivot"))
+              .groupBy("bucket").agg(F.collect_list("pivot").alias("pivots")))
+    several = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
+                                      F.max(F.struct("n", "component"))["component"].alias("largest"))
+               .where("groups > 1").drop("groups"))
+    return keep(placed.drop("company").join(several.join(pivots, "bucket"), "bucket"), "mixed_buckets")
 
 
 def text_key() -> F.Column:
