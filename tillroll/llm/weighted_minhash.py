@@ -28,9 +28,8 @@ BANDS, ROWS = 10, 3
 # similarity of 0.8, one pair in 100,000 falls below it.
 LEAST_AGREEMENT = 0.47
 # All texts of a bucket are compared once that takes no more pairs than this for each text in them,
-# or once a turn of comparing with PIVOTS texts leaves more than LEAST_PROGRESS of the pairs.
+# or once a turn of comparing with one text leaves more than LEAST_PROGRESS of the pairs.
 PAIRS_PER_TEXT = 1000
-PIVOTS = 8
 # Larger buckets are compared in pairs of blocks of about so many bytes, counting TEXT_BYTES more for each text.
 SMALL_BUCKET = 32
 BLOCK_BYTES = 1 << 19
@@ -231,8 +230,8 @@ def group_texts(texts: DataFrame) -> DataFrame:
     """(key, component) of every text of ``texts`` (key, text) that is similar to another; equal keys are equal texts.
 
     Texts that agree in a band share a bucket.  While many pairs of a bucket lie
-    in different groups, all its texts are compared with a few central ones, other
-    ones each time, which joins large groups without comparing all their pairs.
+    in different groups, all its texts are compared with a central one, another one
+    each time, which joins large groups without comparing all their pairs.
     Once few pairs are left, or that no longer helps, the texts outside a bucket's
     largest group are compared with all others: by pairs in small buckets, by
     blocks in large ones.  So every pair is compared or already in one group.
@@ -256,8 +255,7 @@ def group_texts(texts: DataFrame) -> DataFrame:
         pairs = mixed.agg(F.sum(F.when(F.col("component") != F.col("largest"), F.col("n")))).first()[0] or 0
         if pairs <= few or pairs > LEAST_PROGRESS * before:
             break
-        stars = (mixed.select("key", "component", F.explode("pivots").alias("pivot")).where("component <> pivot.component")
-                 .select(F.col("pivot.key").alias("a"), F.col("key").alias("b")))
+        stars = mixed.where("component <> pivot.component").select(F.col("pivot.key").alias("a"), F.col("key").alias("b"))
         new = keep(compared.verified(compared.likely(stars.distinct())), "text_links")
         links, turn, before = links.union(new), turn + 1, pairs
         groups = components(links, "text_groups").withColumnRenamed("node", "key")
@@ -279,18 +277,18 @@ def group_texts(texts: DataFrame) -> DataFrame:
 def _mixed_buckets(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """The texts of the buckets that hold several groups.
 
-    Rows (bucket, key, component, n, largest, pivots): n texts in the bucket, its
-    largest group, and up to PIVOTS central texts, which change with the turn.
+    Rows (bucket, key, component, n, largest, pivot): n texts in the bucket, its
+    largest group, and the text with most company.  After the first turn, only a
+    share of the texts can be the pivot, another share each time.
     """
     placed = buckets.join(groups, "key", "left").select("bucket", "key", "company", F.coalesce("component", "key").alias("component"))
-    part = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(PIVOTS)).alias("part")
-    pivots = (placed.groupBy("bucket", part).agg(F.max(F.struct("company", "key", "component")).alias("pivot"))
-              .groupBy("bucket").agg(F.collect_list("pivot").alias("pivots")))
-    several = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
+    chosen = (F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(turn + 1)) == 0).alias("chosen")
+    pivot = F.max(F.struct(chosen, "company", "key", "component")).alias("pivot")
+    several = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), pivot)
+               .groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("groups"), F.max("pivot").alias("pivot"),
                                       F.max(F.struct("n", "component"))["component"].alias("largest"))
                .where("groups > 1").drop("groups"))
-    return keep(placed.drop("company").join(several.join(pivots, "bucket"), "bucket"), "mixed_buckets")
+    return keep(placed.drop("company").join(several, "bucket"), "mixed_buckets")
 
 
 def text_key() -> F.Column:
