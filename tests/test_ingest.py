@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.row_loader import ingest_drops
@@ -101,5 +100,20 @@ def test_csv_scan_and_append(spark, scratch):
     ok = {"orders.csv": ["order_id,customer_id", "5,1", ",2"]}
     status = ingest.append_by_name(spark, *_drop(spark, ok), os.path.join(scratch, "append2")).collect()
     assert [(r.status, r.rows_appended) for r in status] == [("appended", 2)]
-    stored = spark.read.parquet(os.path.join(scratch, "append2", "orders")).where(F.col("order_id") == 6)
-    assert stored.count() == 1
+    stored = spark.read.parquet(os.path.join(scratch, "append2", "orders"))
+    assert sorted(r.order_id for r in stored.collect()) == [5, 6]
+    again = ingest.append_by_name(spark, *_drop(spark, ok), os.path.join(scratch, "append2")).collect()
+    assert [(r.status, r.rows_appended) for r in again] == [("rejected", 0)]
+    assert spark.read.parquet(os.path.join(scratch, "append2", "orders")).count() == 2
+
+
+def test_create_tables_registers_stored_tables_and_adds_the_rest(spark, scratch):
+    data = os.path.join(scratch, "some-tables")
+    spark.createDataFrame([(1, "Audio")], "category_id bigint, category_name string").write.parquet(f"{data}/categories.parquet")
+    schema = ingest.run_create_tables(spark, data, os.path.join(scratch, "declared"))
+    assert schema.count() == 21 and schema.where("is_key").count() == 5
+    assert [tuple(r) for r in spark.table("tillroll_shop.categories").collect()] == [(1, "Audio")]
+    assert spark.table("tillroll_shop.orders").count() == 0
+    spark.sql("INSERT INTO tillroll_shop.customers VALUES (1, 'Ada', 'Stone', 'a@x.com', DATE'2024-01-01')")
+    ingest.run_create_tables(spark, data, os.path.join(scratch, "declared"))
+    assert spark.table("tillroll_shop.customers").count() == 1

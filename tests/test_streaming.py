@@ -4,7 +4,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tests.shop_fixtures import shop_tables
-from tillroll.plans import sales
+from tillroll.plans import ingest, sales
 from tillroll.streaming import orders
 
 
@@ -46,3 +46,45 @@ def test_customer_spend_survives_restart_and_late_rows(spark, scratch):
     # Replaying the same input changes nothing.
     again = orders.streaming_customer_spend(spark, f"{root}/src/h", f"{root}/src/i", f"{root}/job")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lateness_limit_closes_each_day_once(spark, scratch):
+    # Made-up arrivals: in time, too late, sent twice, and dated far ahead of their arrival.
+    def at(day, month=1):
+        return dt.datetime(2025, month, day, 12)
+    slices = [
+        ([(1, 7, "2025-01-01", None, at(1)), (2, 7, "2062-01-01", None, at(2))],
+         [(10, 1, 50, 2, D("3.00"), at(1)), (20, 2, 50, 1, D("9.00"), at(2))]),
+        ([(1, 7, "2025-01-01", None, at(3)), (3, 8, "2025-01-02", None, at(4)), (4, 8, "2025-01-01", None, at(20))],
+         [(10, 1, 50, 2, D("3.00"), at(3)), (11, 1, 50, 1, D("1.50"), at(4)), (30, 3, 50, 1, D("5.00"), at(4)),
+          (40, 4, 50, 1, D("7.00"), at(20))]),
+        ([(5, 9, "2025-03-01", None, at(1, 3))], [(50, 5, 50, 1, D("1.00"), at(1, 3))]),
+        ([(6, 9, "2025-04-01", None, at(1, 4))], [(60, 6, 50, 1, D("1.00"), at(1, 4))])]
+    root = f"{scratch}/stream-lateness"
+    for k, (headers, lines) in enumerate(slices):
+        spark.createDataFrame(headers, orders.HEADERS).coalesce(1).write.parquet(f"{root}/h/{k}")
+        spark.createDataFrame(lines, orders.ITEMS).coalesce(1).write.parquet(f"{root}/i/{k}")
+    got = orders.watermarked_daily_revenue(spark, f"{root}/h", f"{root}/i", f"{root}/job")
+    assert sorted(map(tuple, got.collect()))[:2] == [
+        (dt.date(2025, 1, 1), 2, 3, D("7.50")), (dt.date(2025, 1, 2), 1, 1, D("5.00"))]
+
+
+def test_resent_file_replaces_its_drop(spark, scratch):
+    # Made-up drop whose customers file comes again without the customer that an order names.
+    texts = [("customers.csv", ["customer_id,first_name", "1,Ada", "2,Bo"]),
+             ("orders.csv", ["order_id,customer_id", "100,2"]),
+             ("customers.csv", ["customer_id,first_name", "1,Ada"])]
+    lines = spark.createDataFrame([(i, n, line) for i, (_, text) in enumerate(texts) for n, line in enumerate(text)],
+                                  "file_id bigint, line_no bigint, line string")
+    files = [(i, 1, name, "csv", "utf-8", dt.datetime(2025, 1, 1 + i)) for i, (name, _) in enumerate(texts)]
+    root = f"{scratch}/stream-drops"
+    spark.createDataFrame(files[:2], orders.FILES).coalesce(1).write.parquet(f"{root}/src/0")
+    first = orders.incremental_drop_ingest(spark, f"{root}/src", lines, f"{root}/job")
+    assert {r.table_name: r.status for r in first.collect()}["orders"] == "loaded"
+    spark.createDataFrame(files[2:], orders.FILES).coalesce(1).write.parquet(f"{root}/src/1")
+    got = orders.incremental_drop_ingest(spark, f"{root}/src", lines, f"{root}/job")
+    want = ingest.ingest_dataset(spark, spark.createDataFrame(files, orders.FILES), lines, f"{root}/batch")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    for table in ("customers", "orders"):
+        now = ingest.current_load(spark, f"{root}/job/tables", table)
+        assert sorted(map(tuple, now.collect())) == sorted(map(tuple, spark.read.parquet(f"{root}/batch/{table}").collect()))

@@ -8,8 +8,8 @@ parent are rejected in turn.  One status row per data set and table reports
 the outcome: missing, empty, read_error, rejected or loaded.
 
 All data sets are loaded together, one Spark plan per table; each loaded table
-is written (partitioned by its data set) before its children are checked
-against it, which also cuts the lineage between stages.
+is written, with its data set in the column unit_id, before its children are
+checked against it, which also cuts the lineage between stages.
 """
 
 from __future__ import annotations
@@ -24,26 +24,32 @@ from tillroll.operators.csv_load import (STATUS_COLUMNS, load_table, missing_sta
 from tillroll.operators.ordering import dense_positions
 from tillroll.plans.bundle import bundle_lines, section_ranges, _assign, write_sections
 from tillroll.plans.report import DEFAULT_AS_OF, DEFAULT_MONTHS, DEFAULT_TOP_N, top_customers_by
-from tillroll.session import cut_lineage, run_folder, write_table
+from tillroll.session import cut_lineage, read_or_empty, run_folder, write_table
 from tillroll.sources.landing import clean_csv_line, files_with_null_lines, safe_section
-from tillroll.sources.tables import LOAD_ORDER, SPEC_BY_NAME, SPECS, ShopTables, read_table
+from tillroll.sources.tables import LOAD_ORDER, SPEC_BY_NAME, SPECS, ShopTables, read_table, table_path
 
 FILE_NAMES = {name: f"{name}.csv" for name in LOAD_ORDER}
+STATUS_TABLE = "load_status"
+LOAD = "load"
 
 
-def create_tables(spark: SparkSession, root: str, database: str = "tillroll_shop") -> DataFrame:
-    """Declare the five typed tables under ``root`` unless they already exist.
+def create_tables(spark: SparkSession, root: str, database: str = "tillroll_shop",
+                  existing: dict[str, str] | None = None) -> DataFrame:
+    """Declare the five typed tables in ``database``, those that are absent under ``root``.
 
-    ``CREATE TABLE IF NOT EXISTS`` leaves an existing table (and any data at
-    its location) untouched.  Keys and references are recorded as table
-    properties, since Parquet tables take no constraints.  Returns the
-    declared schema, one row per table and column.
+    ``existing`` maps table names to the paths of stored tables, which are
+    registered as they are.  A table that the database already has is left
+    untouched.  Keys and references are recorded as table properties, since
+    Parquet tables take no constraints.  Returns the declared schema, one row
+    per table and column.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
     for spec in SPECS:
         refs = ";".join(f"{c}->{p}.{k}" for c, p, k in spec.references)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({spec.ddl}) USING parquet "
-                  f"LOCATION '{root}/{spec.name}' "
+        path = (existing or {}).get(spec.name)
+        columns = spark.read.parquet(path).schema.toDDL() if path else spec.ddl
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({columns}) USING parquet "
+                  f"LOCATION '{path or f'{root}/{spec.name}'}' "
                   f"TBLPROPERTIES ('primary_key' = '{spec.primary_key}', 'references' = '{refs}')")
     return declared_schema(spark)
 
@@ -102,31 +108,44 @@ def bundle_batches(landing_files: DataFrame, landing_lines: DataFrame):
 
 
 def load_units(spark: SparkSession, units: DataFrame, batches: DataFrame, lines: DataFrame,
-               out_dir: str, replace_units: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+               out_dir: str, load: int | None = None,
+               check_references: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load every unit's five tables in order; write them; return statuses and tables.
 
-    Tables are partitioned by unit.  With ``replace_units`` only the units
-    being loaded are replaced in existing tables (a later re-send replaces its
-    drop's earlier load); otherwise the tables are written afresh.
+    A numbered ``load`` is stored beside earlier ones, and :func:`current_load`
+    tells which rows count; otherwise the tables are written afresh.
     """
+    part = "" if load is None else f"/{LOAD}={load}"
     # The CSV text of all tables is parsed once and materialised; each table
     # then only binds and casts its own fields.
     text_headers, text_data = parse_text(lines)
     parsed = (cut_lineage(text_headers), cut_lineage(text_data))
     statuses, loaded = [], {}
     for spec in SPECS:
+        if not check_references:
+            spec = dataclasses.replace(spec, references=())
         status, rows = load_table(batches, None, spec, loaded, parsed)
-        stored = write_table(rows, f"{out_dir}/{spec.name}", ["unit_id"], replace_partitions=replace_units)
-        loaded[spec.name] = stored.join(units, "unit_id", "left_semi") if replace_units else stored
+        loaded[spec.name] = write_table(rows, f"{out_dir}/{spec.name}{part}")
         statuses.append(status)
     status = statuses[0]
-    for part in statuses[1:]:
-        status = status.unionByName(part)
+    for other in statuses[1:]:
+        status = status.unionByName(other)
     status = status.unionByName(missing_status(units, batches, list(LOAD_ORDER)))
-    status = write_table(status, f"{out_dir}/_status", ["unit_id"], replace_partitions=replace_units)
-    if replace_units:
-        status = status.join(units, "unit_id", "left_semi")
-    return status, loaded
+    return write_table(status, f"{out_dir}/{STATUS_TABLE}{part}"), loaded
+
+
+def current_load(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rows of a table filled by numbered loads: those of each unit's latest load.
+
+    ``table`` is one of the five tables or ``STATUS_TABLE``.  A unit that was
+    loaded again keeps nothing of its earlier loads, even if the new one is empty.
+    """
+    status_type = "unit_id bigint, table_name string, status string, rows_inserted bigint, values_nulled bigint"
+    types = status_type if table == STATUS_TABLE else f"unit_id bigint, {SPEC_BY_NAME[table].ddl}"
+    latest = (read_or_empty(spark, f"{out_dir}/{STATUS_TABLE}", f"{status_type}, {LOAD} bigint")
+              .groupBy("unit_id").agg(F.max(LOAD).alias(LOAD)))
+    rows = read_or_empty(spark, f"{out_dir}/{table}", f"{types}, {LOAD} bigint")
+    return rows.join(latest, ["unit_id", LOAD], "left_semi").drop(LOAD)
 
 
 def ingest_dataset(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,
@@ -171,7 +190,7 @@ def load_and_report(spark: SparkSession, landing_files: DataFrame, landing_lines
     units, batches, lines = drop_batches(landing_files, landing_lines)
     _, loaded = load_units(spark, units, batches, lines, f"{out_dir}/tables")
     report = top_customers_by(loaded_as_shop_tables(loaded, "drop_id"), ("drop_id",), as_of, months, n)
-    return write_table(report, f"{out_dir}/report", ["drop_id"]).select(
+    return write_table(report, f"{out_dir}/report").select(
         F.col("drop_id").cast("bigint").alias("drop_id"), "rank", "customer_id", "full_name", "email",
         "total_orders", "total_items", "total_spent", "last_order_date", "favorite_category")
 
@@ -201,17 +220,24 @@ def csv_scan(landing_files: DataFrame, landing_lines: DataFrame) -> DataFrame:
 
 def append_by_name(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Append each readable, non-empty orders.csv to its drop's orders table, all or nothing."""
+    """Append each readable, non-empty orders.csv to its drop's orders, all or nothing.
+
+    A batch is also rejected if one of its keys, given or assigned, is stored
+    for its drop from an earlier run, so appending a file twice adds nothing.
+    """
     _, batches, lines = order_files(landing_files, landing_lines)
     spec = dataclasses.replace(SPEC_BY_NAME["orders"], references=())
     status, rows = load_table(batches.where(~F.col("read_error")), lines, spec, {})
     status = status.where(F.col("status") != "empty")
     drops = landing_files.select(F.col("file_id").alias("unit_id"), "drop_id")
-    (rows.join(drops, "unit_id").withColumnRenamed("unit_id", "file_id")
-     .write.mode("append").partitionBy("drop_id").parquet(f"{out_dir}/orders"))
-    return status.select(F.col("unit_id").alias("file_id"),
-                         F.when(F.col("status") == "loaded", "appended").otherwise("rejected").alias("status"),
-                         F.col("rows_inserted").alias("rows_appended"))
+    rows = cut_lineage(rows.join(drops, "unit_id"))
+    stored = read_or_empty(spark, f"{out_dir}/orders", rows.schema).select("drop_id", "order_id")
+    repeated = cut_lineage(rows.join(stored, ["drop_id", "order_id"], "left_semi").select("unit_id").distinct())
+    rows.join(repeated, "unit_id", "left_anti").write.mode("append").parquet(f"{out_dir}/orders")
+    appended = (F.col("status") == "loaded") & F.col("repeated").isNull()
+    return (status.join(repeated.withColumn("repeated", F.lit(True)), "unit_id", "left")
+            .select(F.col("unit_id").alias("file_id"), F.when(appended, "appended").otherwise("rejected").alias("status"),
+                    F.when(appended, F.col("rows_inserted")).otherwise(0).cast("bigint").alias("rows_appended")))
 
 
 # Entry points over a folder of stored tables.
@@ -221,7 +247,13 @@ def _landing(spark: SparkSession, data_dir: str):
 
 
 def run_create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return create_tables(spark, out_dir or run_folder(spark, "create_tables"))
+    """Register the stored tables under ``data_dir`` and create those that it lacks."""
+    existing = {}
+    for spec in SPECS:
+        path = table_path(data_dir, "order_headers" if spec.name == "orders" else spec.name)
+        if read_or_empty(spark, path, spec.ddl).inputFiles():
+            existing[spec.name] = path
+    return create_tables(spark, out_dir or run_folder(spark, "create_tables"), existing=existing)
 
 
 def run_ingest_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from tillroll.operators.keys import assign_missing_keys, orphaned_values, repeat
 from tillroll.operators.versions import (current_order_headers, current_order_items,
                                          earliest_version, representative)
 from tillroll.plans.fields import price_band
-from tillroll.session import run_folder, write_table
+from tillroll.session import cut_lineage, run_folder, write_table
 from tillroll.sources.tables import ShopTables, read_table
 
 # Primary key of each stored table, in report order.
@@ -130,11 +130,12 @@ def quarantine_bad_rows(tables: ShopTables) -> DataFrame:
     of its id (one row per id, a partial aggregate); of several identical
     copies of the winner, the one with the smallest row number stays and the
     others count as superseded.  Parent keys are distinct key lists joined
-    once per line.
+    once per line.  Lines without an id take part in no join.
     """
     items = tables.order_items
     cols = items.columns
-    rows = items.withColumn("_row", F.monotonically_increasing_id())
+    keyless = items.where("order_item_id IS NULL").withColumn("reason", F.lit("null_key"))
+    rows = items.where("order_item_id IS NOT NULL").withColumn("_row", F.monotonically_increasing_id())
     winners = (current_order_items(items).where(F.col("order_item_id").isNotNull())
                .select("order_item_id", F.struct(*cols).alias("_winner")))
     flagged = (rows.join(winners, "order_item_id", "left")
@@ -148,13 +149,12 @@ def quarantine_bad_rows(tables: ShopTables) -> DataFrame:
     checked = (flagged.join(chosen, "order_item_id", "left")
                .join(order_keys, "order_id", "left")
                .join(product_keys, "product_id", "left"))
-    reason = (F.when(F.col("order_item_id").isNull(), "null_key")
-              .when(F.col("_chosen").isNull() | (F.col("_row") != F.col("_chosen")), "superseded")
+    reason = (F.when(F.col("_chosen").isNull() | (F.col("_row") != F.col("_chosen")), "superseded")
               .when(F.col("order_id").isNull() | F.col("_has_order").isNull(), "orphan_order")
               .when(F.col("product_id").isNull() | F.col("_has_product").isNull(), "orphan_product")
               .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
               .when(F.col("unit_price").isNull() | (F.col("unit_price") <= 0), "bad_price"))
-    return checked.select(*cols, reason.alias("reason"))
+    return checked.select(*cols, reason.alias("reason")).union(keyless)
 
 
 def email_collisions(customers: DataFrame) -> DataFrame:
@@ -264,9 +264,9 @@ def run_quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write clean lines and quarantined lines to two tables; return both, with reasons."""
     out_dir = out_dir or run_folder(spark, "quarantine_bad_rows")
     checked = quarantine_bad_rows(ShopTables.read(spark, data_dir))
-    # One pass writes both tables: <out_dir>/status=clean and status=quarantined.
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    return write_table(checked.withColumn("status", status), out_dir, ["status"]).drop("status")
+    checked = cut_lineage(checked)
+    clean = write_table(checked.where("reason IS NULL"), f"{out_dir}/clean")
+    return clean.union(write_table(checked.where("reason IS NOT NULL"), f"{out_dir}/quarantined"))
 
 
 def run_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces partitions at run time, splits skewed join partitions, and the
@@ -34,17 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and cut lineage.
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
-    already set on the context).  A single-machine ``local`` session without
-    one gets a fresh temporary folder; any other session must name a folder
-    every executor can reach, and raises otherwise.
+    already set on the context), which every executor must be able to reach.
+    Only a session that runs in one process may lack it, and gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
@@ -73,19 +74,20 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def write_table(df, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
-                replace_partitions: bool = False):
-    """Write ``df`` as a Parquet table at ``path`` and return the stored table.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    With ``replace_partitions`` only the partitions present in ``df`` are
-    replaced and the others stay.  The stored table is read back with the
-    written schema, so an empty result (which leaves no data files behind)
-    still reads as an empty table.
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table stored at ``path``, or an empty one if there is none yet.
+
+    Any other failure is raised: a failed read must not pass for an empty history.
     """
-    writer = df.write.mode(mode)
-    if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

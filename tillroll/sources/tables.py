@@ -51,9 +51,13 @@ SPEC_BY_NAME = {s.name: s for s in SPECS}
 LOAD_ORDER = tuple(s.name for s in SPECS)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table (one Parquet file or folder) by name."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

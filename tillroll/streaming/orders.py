@@ -21,9 +21,10 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
                                TimestampNTZType)
 
 from tillroll.functions.dates import valid_day
+from tillroll.functions.money import line_amount
 from tillroll.operators.versions import current_order_headers
 from tillroll.plans import report
-from tillroll.plans.ingest import drop_batches, load_units
+from tillroll.plans.ingest import STATUS_TABLE, current_load, drop_batches, load_units
 from tillroll.plans.sales import customer_lifetime_spend, daily_revenue
 from tillroll.sources.tables import ShopTables
 from tillroll.streaming.incremental import (append_log, file_stream, latest_result, merge_by_keys, publish,
@@ -199,51 +200,56 @@ def streaming_top_customers(spark: SparkSession, headers_src: str, items_src: st
 
 # Daily revenue with a lateness limit: Spark's watermarked aggregation.
 
-def watermarked_daily_revenue(spark: SparkSession, headers_src: str, root: str,
+def watermarked_daily_revenue(spark: SparkSession, headers_src: str, items_src: str, root: str,
                               lateness_days: int = 7) -> DataFrame:
-    """Per order day: orders and revenue (stored totals of first arrivals).
-
-    The event time is the order's day.  A day is emitted once, when the
-    watermark (latest day seen less ``lateness_days``) passes it; rows for a
-    day already closed are dropped, as are re-sends of an order within the
-    watermark.  An order dated after its arrival is set aside, since its day
-    would close all days before it.  Days still open when the input ends are
-    not emitted.
+    """Per order day: order lines, units and revenue, from lines joined to their orders as both arrive.
+
+    An order counts if it arrives at most ``lateness_days`` after its day, and a
+    line if it arrives at most that long after its order's day.  A day is
+    emitted once, when the watermark (that long behind the latest arrival in
+    both streams) has passed all its possible lines.  Re-sent orders and lines
+    count once, by their first arrival.  An order dated after its arrival is
+    set aside.  Days still open when the input ends are not emitted.
     """
     paths = Layout(root)
-    stream = (file_stream(spark, headers_src, HEADERS)
-              .select("order_id", "total_amount", "received_at",
-                      F.to_timestamp(valid_day("order_date")).alias("event_time"))
-              .where(F.col("event_time").isNotNull() & (F.col("event_time") <= F.col("received_at")))
-              .withWatermark("event_time", f"{lateness_days} days")
-              .dropDuplicatesWithinWatermark(["order_id"])
-              .groupBy(F.window("event_time", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_orders"),
-                   F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "n_orders", "revenue"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_log(batch, paths.results, batch_id)
-
-    query = (stream.writeStream.outputMode("append").foreachBatch(on_batch)
+    lateness = f"INTERVAL {lateness_days} DAYS"
+    in_time = F.expr(f"day_start <= received_at AND received_at < day_start + INTERVAL 1 DAY + {lateness}")
+    headers = (file_stream(spark, headers_src, HEADERS)
+               .select("order_id", F.col("received_at").cast("timestamp").alias("received_at"),
+                       F.to_timestamp(valid_day("order_date")).alias("day_start"))
+               .where(in_time & F.col("order_id").isNotNull())
+               .withWatermark("day_start", f"{lateness_days + 1} days")
+               .dropDuplicatesWithinWatermark(["order_id"])
+               .select("order_id", "day_start"))
+    items = (file_stream(spark, items_src, ITEMS)
+             .select("order_item_id", F.col("order_id").alias("line_order"), "quantity", line_amount().alias("amount"),
+                     F.col("received_at").cast("timestamp").alias("received_at"))
+             .where("line_order IS NOT NULL AND order_item_id IS NOT NULL")
+             .withWatermark("received_at", f"{lateness_days + 1} days")
+             .dropDuplicatesWithinWatermark(["order_item_id"]))
+    days = (headers.join(items, (F.col("order_id") == F.col("line_order")) & in_time)
+            .select("day_start", "quantity", "amount")
+            .groupBy(F.window("day_start", "1 day").alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+            .select(F.to_date(F.col("w.start")).alias("day"), "n_lines", "units", "revenue"))
+
+    query = (days.writeStream.outputMode("append")
+             .foreachBatch(lambda batch, batch_id: append_log(batch, paths.results, batch_id))
              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_log(spark, paths.results, _schema(("day", _D), ("n_orders", _L), ("revenue", _SUM)))
+    return read_log(spark, paths.results, _schema(("day", _D), ("n_lines", _L), ("units", _L), ("revenue", _SUM)))
 
 
 # Drops loaded as their files land.
 
-STATUS = _schema(("unit_id", _L), ("table_name", _S), ("status", _S), ("rows_inserted", _L),
-                 ("values_nulled", _L))
-
-
 def incremental_drop_ingest(spark: SparkSession, files_src: str, landing_lines: DataFrame,
                             root: str) -> DataFrame:
     """Load CSV drops as their files land; each batch reloads the drops it touches.
 
     A drop's load depends only on its own files (the latest per name), so a
-    touched drop is loaded afresh from every logged file of it, replacing its
-    earlier tables and status.
+    touched drop is loaded afresh from every logged file of it.  Each batch
+    writes only its own load; ``current_load`` reads the tables as they stand.
     """
     paths = Layout(root)
 
@@ -253,9 +259,7 @@ def incremental_drop_ingest(spark: SparkSession, files_src: str, landing_lines:
         files = read_log(spark, paths.files_log, FILES).join(
             touched.withColumnRenamed("unit_id", "drop_id"), "drop_id", "left_semi")
         units, batches, lines = drop_batches(files, landing_lines)
-        status, _ = load_units(spark, units, batches, lines, paths.tables, replace_units=True)
-        previous = latest_result(spark, paths.results, STATUS)
-        publish(merge_by_keys(previous, status, touched, ["unit_id"]), paths.results, batch_id)
+        load_units(spark, units, batches, lines, paths.tables, load=batch_id)
 
     run_stream(file_stream(spark, files_src, FILES), paths.checkpoint, on_batch)
-    return latest_result(spark, paths.results, STATUS).withColumnRenamed("unit_id", "drop_id")
+    return current_load(spark, paths.tables, STATUS_TABLE).withColumnRenamed("unit_id", "drop_id")
