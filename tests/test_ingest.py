@@ -6,6 +6,7 @@ import pytest
 from tests.conftest import data_root
 from tests.row_loader import ingest_drops
 from tillroll.plans import ingest
+from tillroll.sources.landing import read_landing
 from tillroll.sources.tables import read_table
 
 
@@ -117,3 +118,18 @@ def test_create_tables_registers_stored_tables_and_adds_the_rest(spark, scratch)
     spark.sql("INSERT INTO tillroll_shop.customers VALUES (1, 'Ada', 'Stone', 'a@x.com', DATE'2024-01-01')")
     ingest.run_create_tables(spark, data, os.path.join(scratch, "declared"))
     assert spark.table("tillroll_shop.customers").count() == 1
+
+
+def test_folder_of_files_loads_like_a_landed_drop(spark, scratch):
+    folder = os.path.join(scratch, "csv-folder")
+    os.makedirs(folder)
+    files = dict(BASE, **{"categories.csv": ["category_id,category_name", "1,NA", "2,NAVY", '3,"NA"']})
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write("\r\n".join(text) + "\r\n")
+    landed = read_landing(spark, folder, null_values=("NA",))
+    got = ingest.ingest_dataset(spark, *landed, os.path.join(scratch, "from-folder"))
+    assert {r.table_name: (r.status, r.rows_inserted, r.values_nulled) for r in got.collect()} == _status(
+        spark, scratch, files, "same-landed")
+    stored = spark.read.parquet(os.path.join(scratch, "from-folder", "categories"))
+    assert sorted((r.category_id, r.category_name) for r in stored.collect()) == [(1, None), (2, "NAVY"), (3, "NA")]

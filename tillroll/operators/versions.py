@@ -22,13 +22,15 @@ def _pick_version(df: DataFrame, key: str | list[str], order_col: str, latest: b
     # greatest (or least) remaining values, which keeps the choice
     # deterministic.
     agg = F.max(packed) if latest else F.min(packed)
-    keyed = (df.where(F.col(ident).isNotNull())
-             .groupBy(*keys).agg(agg.alias("_v"))
-             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [order_col, *others]])
-             .select(*df.columns))
-    if not keep_null_keys:
-        return keyed
-    return keyed.unionByName(df.where(F.col(ident).isNull()))
+    group = list(keys)
+    if keep_null_keys:
+        # A row without a key is a group of its own, which also spreads such rows over all tasks.
+        df = df.withColumn("_alone", F.when(F.col(ident).isNull(), F.monotonically_increasing_id()))
+        group.append("_alone")
+    else:
+        df = df.where(F.col(ident).isNotNull())
+    return (df.groupBy(*group).agg(agg.alias("_v"))
+            .select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in df.columns if c != "_alone"]))
 
 
 def latest_version(df: DataFrame, key: str | list[str], order_col: str = "received_at",
