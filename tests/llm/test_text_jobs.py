@@ -109,6 +109,14 @@ def test_mix_reaches_its_targets_and_repeats_itself(spark, folder, rows):
         assert abs(sum(r.taken for r in found if r.source_size == size) - target) < 0.1 * target + 300
 
 
+def test_a_source_without_words_leaves_the_mix_of_the_others_alone(spark):
+    # The sizes equal the weights of the sources, so each text with words is taken once.
+    docs = [(1, "ba", None, "books", 0), (2, None, None, "scans", 0), (3, "", None, "scans", 0),
+            (4, " \t\n", None, "scans", 0), (5, "ke mi nu", None, "web", 0)]
+    mixed = mixing.mix_sources(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted(r.doc_id for r in mixed) == [1, 5]
+
+
 def test_near_copies_share_a_group_and_others_do_not(spark, folder, rows):
     found = weighted_minhash.run_weighted_minhash(spark, folder).collect()
     group = {r.doc_id: r.group_id for r in found}

@@ -58,7 +58,8 @@ def _draw(seed: int | Column) -> Column:
 def copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """``sized`` (key, source, size, ...) with source_size, target and copies, the times each row is emitted."""
     targets = source_targets(sized, weights, most)
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    # A source without a word has nothing to repeat.
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rated = targets.withColumns({"whole": F.floor(rate), "part": rate - F.floor(rate)})
     # The table of sources has a row for each source, however many documents there are.
     joined = sized.join(rated.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
