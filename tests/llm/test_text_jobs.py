@@ -225,6 +225,22 @@ def test_word_scores_count_as_defined(spark, folder, rows):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_random_words_score_below_prose(spark):
+    rng = random.Random(12)
+    docs = [(i, i >= 200, _prose(rng, 100)) for i in range(220)]
+    # Garbled words invented for this test.
+    docs += [(i, True, " ".join("".join(rng.choices("qxzvwj", k=8)) for _ in range(100))) for i in range(220, 240)]
+    found = ngram_trie.score_texts(spark.createDataFrame(docs, "doc_id long, held_out boolean, text string")).collect()
+    score = {r.doc_id: r.score for r in found}
+    assert max(score[i] for i in range(220, 240)) < min(score[i] for i in range(200, 220))
+
+
+def test_unseen_words_are_no_likelier_than_words_seen_once():
+    for singles, doubles, tokens in ((0, 0, 5), (5, 0, 5), (3, 9, 50), (5000, 1500, 100_000)):
+        mass, number = ngram_trie.unseen_words(singles, doubles, tokens)
+        assert 0 < mass < 1 <= number and mass / number <= (1 - mass) / tokens * (1 + 1e-9)
+
+
 def test_monotone_sequences_and_trie_return_their_values():
     rng = np.random.default_rng(2)
     for values in (np.zeros(0), np.array([0]), np.sort(rng.integers(0, 1 << 40, 500)), np.arange(100), np.array([5, 5, 5])):

@@ -36,7 +36,7 @@ START, END = (np.uint64(x) for x in (1, 2))  # stand for words before the first
 
 _BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, counts array<int>, words binary, codes binary"
 _GRAMS = "part int, block long, size int, grams binary, counts binary"
-_VALUES = "part int, block long, size int, found binary, types long, singles long, tokens long"
+_VALUES = "part int, block long, size int, found binary, types long, singles long, doubles long, tokens long"
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
            "score double")
 
@@ -200,7 +200,7 @@ def answer_grams(table: pa.Table) -> pa.Table:
     """Build one part's levels for one n-gram size from all blocks' counts, and look every block's n-grams up.
 
     Words get their exact counts, pairs their quantised frequencies.  The first
-    row carries the part's totals: distinct words, words seen once and tokens.
+    row carries the part's totals: distinct words, words seen once and twice, and tokens.
     """
     grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
     every = np.concatenate(grams)
@@ -210,14 +210,14 @@ def answer_grams(table: pa.Table) -> pa.Table:
     totals = np.add.reduceat(counts[order].astype(np.int64), new)
     known = totals > 0
     distinct, totals = every[order][new][known], totals[known]
-    sums = [0, 0, 0]
+    sums = [0, 0, 0, 0]
     if table["size"][0].as_py() == 1:
         found = np.zeros(len(every), np.int64)
         number = np.cumsum(known) - 1
         spread = np.repeat(np.where(known, number, -1), np.diff(np.append(new, len(every))))
         found[order] = np.append(totals, 0)[spread]
         answers = np.split(found, np.cumsum([len(g) for g in grams])[:-1])
-        sums = [len(totals), int((totals == 1).sum()), int(totals.sum())]
+        sums = [len(totals), int((totals == 1).sum()), int((totals == 2).sum()), int(totals.sum())]
     else:
         trie = PairTrie.of(distinct, totals)
         flat = np.empty(len(every), np.uint8)
@@ -228,16 +228,26 @@ def answer_grams(table: pa.Table) -> pa.Table:
                      *(pa.array(f, pa.int64()) for f in first)], names=_names(_VALUES))
 
 
-def _score_block(row: dict, answers: pa.Table, parts: int, types: int, singles: int, tokens: int) -> pa.Table:
+def unseen_words(singles: int, doubles: int, tokens: int) -> tuple[float, float]:
+    """The probability of meeting any word never seen, and the estimated number of words that share it.
+
+    The number is Chao's estimate from the words seen once and twice, but at
+    least so high that no unseen word is likelier than a word seen once.
+    """
+    first = max(singles, 1)
+    estimate = singles * (singles - 1) / (2 * (doubles + 1))
+    return first / (tokens + 1), max(estimate, first * tokens / max(tokens + 1 - first, 1), 1.0)
+
+
+def _score_block(row: dict, answers: pa.Table, parts: int, types: int, singles: int, doubles: int, tokens: int) -> pa.Table:
     own = BlockGrams.of(row, parts)
     answers = answers.sort_by("part")
     values = {size: np.frombuffer(b"".join(b for s, b in zip(answers["size"].to_pylist(), answers["found"].to_pylist())
                                            if s == size), kind) for size, kind in ((1, np.int64), (2, np.uint8))}
     count = values[1][own.word].astype(float)
     starts = np.cumsum(own.counts) - own.counts
-    # All words never seen share one probability: that of a word seen for the first time.
-    unseen = max(singles, 1) / (tokens + 1)
-    single = np.where(count > 0, (1 - unseen) * count / max(tokens, 1), unseen)
+    unseen, number = unseen_words(singles, doubles, tokens)
+    single = np.where(count > 0, (1 - unseen) * count / max(tokens, 1), unseen / number)
     quantised = values[2][own.pair]
     together = np.where(quantised > 0, 10 ** ((quantised.astype(float) - 1) / STEPS), 0)
     ahead = np.where(own.before < 0, 0, values[1][own.before]).astype(float)
@@ -260,7 +270,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     tokens = blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
     parts = tokens // 4 // PART_TOKENS + 1
     answers = keep(send_grams(blocks, parts).groupBy("part", "size").applyInArrow(answer_grams, _VALUES), "model_values")
-    sums = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "singles", "tokens"))).first()
+    sums = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "singles", "doubles", "tokens"))).first()
 
     def score(block: pa.Table, values: pa.Table) -> pa.Table:
         return _score_block(block.to_pylist()[0], values, parts, *sums)
