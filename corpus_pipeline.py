@@ -17,8 +17,8 @@ from tillroll.sources.tables import read_table
 
 
 def keep_texts_with_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text has no letters; profiles are learned from the labelled documents."""
-    return language_profiles.keep_determined(docs, language_profiles.learn_profiles(docs))
+    """Drop documents whose text has no letters; those without a language get one learned from the others."""
+    return language_profiles.keep_lettered(docs, language_profiles.learn_profiles(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tillroll.llm import (cap_filters, hash_ring, language_profiles, mixing, ngram_trie, pair_grammar, repeat_index,
                           toxicity_neighbours, weighted_minhash, winnowing)
 
@@ -79,6 +80,17 @@ def test_languages_of_unseen_texts(spark, folder, rows):
     assert all((r.lang_pred == "und") == (lang[r.doc_id] == "und") and 0 <= r.score <= 1 for r in found)
 
 
+def test_missing_languages_are_filled_and_lose_no_text(spark, rows):
+    lettered = {r[0] for r in rows if r[1] and re.search(r"[^\W\d_]", r[1])}
+    some = spark.createDataFrame([(*r[:2], r[2] if i % 4 else None, *r[3:]) for i, r in enumerate(rows)], DOCS)
+    none = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in rows], DOCS)
+    filled = corpus_pipeline.keep_texts_with_a_language(spark, some, "").collect()
+    bare = corpus_pipeline.keep_texts_with_a_language(spark, none, "").collect()
+    assert {r.doc_id for r in filled} == {r.doc_id for r in bare} == lettered
+    assert all(r.lang is None for r in bare)
+    assert all(r.lang == rows[r.doc_id][2] for r in filled if r.doc_id is not None and r.doc_id < 120 and len(r.text) > 60)
+
+
 def test_benchmark_matches_equal_a_word_by_word_search(spark, folder, rows):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def learn_profiles(texts: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
 
 
 def identify(texts: list[str], profiles: Profiles, size: int = PROFILE_SIZE) -> tuple[list[str], np.ndarray]:
-    """Language and confidence (0 to 1) of each text; UNDETERMINED and 0 for a text without letters."""
+    """Language and confidence (0 to 1) of each text; UNDETERMINED and 0 for a text without letters or if there are no profiles."""
     text, gram, count = gram_counts(texts)
     if not len(text) or not profiles.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -131,13 +132,20 @@ def detect_languages(docs: DataFrame, profiles: Profiles, keys: list[str], text:
     return rows.mapInArrow(predict, schema)
 
 
-def keep_determined(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; texts without any letter go."""
+def keep_lettered(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter; a null ``lang`` becomes the language of the text.
+
+    Without profiles the same rows stay, and null languages stay null.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            names, _ = identify(part.column("text").fill_null("").to_pylist(), profiles)
-            yield part.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+            part = part.filter(pa.array([any(map(str.isalpha, t or "")) for t in part.column("text").to_pylist()], pa.bool_()))
+            if profiles.languages:
+                names, _ = identify(part.column("text").to_pylist(), profiles)
+                lang = part.column("lang")
+                part = part.set_column(part.schema.get_field_index("lang"), "lang", pc.coalesce(lang, pa.array(names, lang.type)))
+            yield part
 
     return docs.mapInArrow(choose, docs.schema)
 
