@@ -63,6 +63,8 @@ def load_text(lines, spec, parents):
     if not kept:
         return "empty", 0, 0, []
     header = [n if n != "" else None for n in next(csv.reader([kept[0]]))]
+    if any(len(next(csv.reader([line]))) > len(header) for line in kept[1:]):
+        return "read_error", 0, 0, []
     if any(n not in spec.column_names for n in header) or len(set(header)) < len(header):
         return "rejected", 0, 0, []
     rows, nulled, bad = [], 0, False

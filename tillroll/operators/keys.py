@@ -36,8 +36,8 @@ def orphaned_values(child: DataFrame, column: str, parent: DataFrame, parent_key
             .select(F.col(column).cast("bigint").alias("key_value"), "n_rows"))
 
 
-def assign_missing_keys(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is null, given new keys ``m+1 .. m+k`` above the largest key ``m``.
+def assign_missing_keys(df: DataFrame, key: str, largest: int | None = None) -> DataFrame:
+    """Rows whose key is null, given new keys ``m+1 .. m+k`` above the largest key ``m`` (of ``df``, unless given).
 
     The keyless rows are numbered in the order of all their columns with
     distributed global positions (a range-partitioned sort plus
@@ -46,7 +46,8 @@ def assign_missing_keys(df: DataFrame, key: str) -> DataFrame:
     scan lets the sort spread a flood of identical rows over many tasks.
     """
     others = [c for c in df.columns if c != key]
-    largest = df.agg(F.max(key)).first()[0] or 0
+    if largest is None:
+        largest = df.agg(F.max(key)).first()[0] or 0
     keyless = (df.where(F.col(key).isNull()).select(*others)
                .withColumn("_tie", F.monotonically_increasing_id()))
     numbered = global_positions(keyless, [*[F.col(c).asc_nulls_first() for c in others], F.col("_tie")], "_n")

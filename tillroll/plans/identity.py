@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import valid_day
+from tillroll.functions.money import MONEY_SUM, zero_money
 from tillroll.functions.text import normal_email, strip_unicode
-from tillroll.session import cut_lineage
-from tillroll.sources.tables import read_table
+from tillroll.operators.joins import hot_keys, look_up
+from tillroll.operators.versions import current_order_headers
+from tillroll.plans.sales import sales_lines
+from tillroll.session import cut_lineage, run_folder, write_table
+from tillroll.sources.tables import ShopTables, read_table
 
 
 def _star_edges(members: DataFrame, key: list[str]) -> DataFrame:
@@ -77,5 +81,34 @@ def linked_customer_groups(customers: DataFrame) -> DataFrame:
             .select(F.col("v").alias("customer_id"), F.col("label").alias("group_id"), "group_size"))
 
 
+def merge_duplicate_customers(tables: ShopTables, out_dir: str) -> DataFrame:
+    """Make the linked records of one person one customer, the one with the smallest id.
+
+    Writes ``out_dir/customer_map`` (customer_id, merged_id) for every known id
+    and ``out_dir/orders``, the current orders under merged ids; an order of an
+    unknown customer keeps its id.  Returns per person the number of ids merged,
+    of orders with sales lines, and their spend.
+    """
+    groups = linked_customer_groups(tables.customers).select("customer_id", "group_id")
+    ids = tables.customers.where("customer_id IS NOT NULL").select("customer_id").distinct()
+    merged = write_table(ids.join(groups, "customer_id", "left")
+                         .select("customer_id", F.coalesce("group_id", "customer_id").alias("merged_id")), f"{out_dir}/customer_map")
+    orders = current_order_headers(tables.order_headers)
+    moved = look_up(orders, merged, "customer_id", hot_keys(tables.order_headers, "customer_id"))
+    write_table(moved.withColumn("customer_id", F.coalesce("merged_id", "customer_id")).drop("merged_id"), f"{out_dir}/orders")
+
+    # Sums per stored customer come first, so the map meets one row per customer.
+    per_order = (sales_lines(tables).where("customer_id IS NOT NULL").groupBy("order_id", "customer_id")
+                 .agg(F.sum("amount").alias("spend")))
+    per_customer = per_order.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("spend").alias("spend"))
+    return (merged.join(per_customer, "customer_id", "left").groupBy(F.col("merged_id").alias("customer_id"))
+            .agg(F.count(F.lit(1)).alias("n_records"), F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("n_orders"),
+                 F.coalesce(F.sum("spend"), zero_money()).cast(MONEY_SUM).alias("spend")))
+
+
+def run_merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return merge_duplicate_customers(ShopTables.read(spark, data_dir), out_dir or run_folder(spark, "merge_duplicate_customers"))
+
+
 def run_linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_customer_groups(read_table(spark, data_dir, "customers"))

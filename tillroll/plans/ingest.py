@@ -15,6 +15,9 @@ checked against it, which also cuts the lineage between stages.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,8 @@ from tillroll.plans.bundle import bundle_lines, section_ranges, _assign, write_s
 from tillroll.plans.report import DEFAULT_AS_OF, DEFAULT_MONTHS, DEFAULT_TOP_N, top_customers_by
 from tillroll.session import cut_lineage, read_or_empty, run_folder, write_table
 from tillroll.sources.landing import clean_csv_line, files_with_null_lines, safe_section
-from tillroll.sources.tables import LOAD_ORDER, SPEC_BY_NAME, SPECS, ShopTables, read_table, table_path
+from tillroll.sources.tables import (LOAD_ORDER, SPEC_BY_NAME, SPECS, ShopTables, TableSpec, read_table,
+                                     table_path)
 
 FILE_NAMES = {name: f"{name}.csv" for name in LOAD_ORDER}
 STATUS_TABLE = "load_status"
@@ -107,9 +111,26 @@ def bundle_batches(landing_files: DataFrame, landing_lines: DataFrame):
     return bundles, present.unionByName(broken), lines
 
 
+def load_in_order(load: Callable[[TableSpec, dict[str, DataFrame]], tuple[DataFrame, DataFrame]],
+                  specs: tuple[TableSpec, ...] = SPECS) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Load the tables by ``load(spec, loaded)``, parents before children; returns all statuses and the loaded tables.
+
+    Tables that need no other waiting table are loaded side by side.
+    """
+    statuses, loaded, waiting = [], {}, list(specs)
+    with ThreadPoolExecutor(len(waiting)) as pool:
+        while waiting:
+            ready = [s for s in waiting if all(parent in loaded for _, parent, _ in s.references)]
+            for spec, (status, rows) in zip(ready, list(pool.map(load, ready, [dict(loaded)] * len(ready)))):
+                statuses.append(status)
+                loaded[spec.name] = rows
+            waiting = [s for s in waiting if s not in ready]
+    return reduce(DataFrame.unionByName, statuses), loaded
+
+
 def load_units(spark: SparkSession, units: DataFrame, batches: DataFrame, lines: DataFrame,
-               out_dir: str, load: int | None = None,
-               check_references: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
+               out_dir: str, load: int | None = None, check_references: bool = True,
+               parsed: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Load every unit's five tables in order; write them; return statuses and tables.
 
     A numbered ``load`` is stored beside earlier ones, and :func:`current_load`
@@ -118,18 +139,14 @@ def load_units(spark: SparkSession, units: DataFrame, batches: DataFrame, lines:
     part = "" if load is None else f"/{LOAD}={load}"
     # The CSV text of all tables is parsed once and materialised; each table
     # then only binds and casts its own fields.
-    text_headers, text_data = parse_text(lines)
-    parsed = (cut_lineage(text_headers), cut_lineage(text_data))
-    statuses, loaded = [], {}
-    for spec in SPECS:
-        if not check_references:
-            spec = dataclasses.replace(spec, references=())
-        status, rows = load_table(batches, None, spec, loaded, parsed)
-        loaded[spec.name] = write_table(rows, f"{out_dir}/{spec.name}{part}")
-        statuses.append(status)
-    status = statuses[0]
-    for other in statuses[1:]:
-        status = status.unionByName(other)
+    parsed = parsed or tuple(map(cut_lineage, parse_text(lines)))
+    specs = SPECS if check_references else tuple(dataclasses.replace(spec, references=()) for spec in SPECS)
+
+    def load_one(spec: TableSpec, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        status, rows = load_table(batches, None, spec, parents, parsed)
+        return status, write_table(rows, f"{out_dir}/{spec.name}{part}")
+
+    status, loaded = load_in_order(load_one, specs)
     status = status.unionByName(missing_status(units, batches, list(LOAD_ORDER)))
     return write_table(status, f"{out_dir}/{STATUS_TABLE}{part}"), loaded
 
@@ -227,7 +244,7 @@ def append_by_name(spark: SparkSession, landing_files: DataFrame, landing_lines:
     """
     _, batches, lines = order_files(landing_files, landing_lines)
     spec = dataclasses.replace(SPEC_BY_NAME["orders"], references=())
-    status, rows = load_table(batches.where(~F.col("read_error")), lines, spec, {})
+    status, rows = load_table(batches.where(~F.col("read_error")), lines, spec, {}, extra_fields=True)
     status = status.where(F.col("status") != "empty")
     drops = landing_files.select(F.col("file_id").alias("unit_id"), "drop_id")
     rows = cut_lineage(rows.join(drops, "unit_id"))

@@ -64,14 +64,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared folder and return the stored table.
 
-    Reliable checkpoints survive the loss of the executors that computed
-    them, unlike cached or locally checkpointed data.
+    Stored tables survive the loss of the executors that computed them, unlike
+    cached or locally checkpointed data, and are computed once, where a
+    checkpoint computes its input twice.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_table(df, run_folder(df.sparkSession, "stages"))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
