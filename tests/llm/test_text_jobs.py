@@ -129,6 +129,14 @@ def test_a_source_without_words_leaves_the_mix_of_the_others_alone(spark):
     assert sorted(r.doc_id for r in mixed) == [1, 5]
 
 
+def test_filter_loses_no_known_key(spark):
+    rows = spark.range(-3000, 3000).selectExpr("xxhash64(id) AS key", "id")
+    known = rows.where("id % 10 = 0")
+    found = {r.id for r in weighted_minhash.possibly_among(rows, known.select("key")).collect()}
+    assert found >= set(range(-3000, 3000, 10)) and len(found) < 620
+    assert weighted_minhash.possibly_among(rows, known.where("id > 5000")).isEmpty()
+
+
 def test_near_copies_share_a_group_and_others_do_not(spark, folder, rows):
     found = weighted_minhash.run_weighted_minhash(spark, folder).collect()
     group = {r.doc_id: r.group_id for r in found}

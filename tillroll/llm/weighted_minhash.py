@@ -36,6 +36,9 @@ BLOCK_BYTES = 1 << 19
 TEXT_BYTES = 1000
 FEATURES_AT_ONCE = 4096
 LEAST_PROGRESS = 0.8
+# Size of the table that tells which texts may be involved at all: 16 MB in chunks of 4 KB.
+FILTER_CHUNKS = 1 << 12
+CHUNK_BITS = 1 << 15
 # Document frequencies are counted in a table of fixed size.  A rare shingle shares its slot
 # with others, which bounds its weight; frequent shingles stand out and weigh less.
 SLOTS = 1 << 18
@@ -226,6 +229,21 @@ def _agreement(a: str, b: str) -> F.Column:
     return F.size(same) / (BANDS * ROWS)
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` (key, ...) without nearly all of those whose key is not in ``keys``, found before any row is moved.
+
+    The keys set bits in a table of FILTER_CHUNKS * CHUNK_BITS bits, whatever
+    their number, which every task gets.  No row of a known key is lost; the more
+    keys, the more others stay.
+    """
+    slot = F.pmod(F.col("key"), F.lit(FILTER_CHUNKS * CHUNK_BITS))
+    chunk, bit = F.floor(slot / CHUNK_BITS).alias("chunk"), slot % CHUNK_BITS
+    bits = keys.select(chunk, bit.alias("bit")).groupBy("chunk").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.withColumn("chunk", chunk).join(F.broadcast(bits), "chunk").where(is_set).select(*rows.columns)
+
+
 def group_texts(texts: DataFrame) -> DataFrame:
     """(key, component) of every text of ``texts`` (key, text) that is similar to another; equal keys are equal texts.
 
@@ -244,7 +262,7 @@ def group_texts(texts: DataFrame) -> DataFrame:
     # The least changed text of a group of copies has most company in its buckets.
     involved = keep(buckets.groupBy("key").agg(F.sum("n").alias("company"), F.collect_list("bucket").alias("buckets")), "text_buckets")
     buckets = involved.select("key", "company", F.explode("buckets").alias("bucket"))
-    some = keep(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]), "similar_texts")
+    some = keep(possibly_among(texts, involved).dropDuplicates(["key"]).join(involved, "key", "left_semi"), "similar_texts")
     compared = Candidates(signs, some, idf)
     few = PAIRS_PER_TEXT * some.count()
 
