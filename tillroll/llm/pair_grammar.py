@@ -53,10 +53,11 @@ def word_encoder(tokenizer_file: str) -> "WordEncoder":
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts piece by piece, each distinct piece once.
 
-    The tokenizer never joins characters across white space, nor a letter or
-    digit with a full stop or comma that ends a word, so texts are cut there.
+    The tokenizer never joins characters across white space, nor ASCII letters,
+    digits and marks with each other, so texts are cut there.  An apostrophe may
+    belong to the letters after it, and any other character to its neighbours.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -92,18 +93,16 @@ class WordEncoder:
         """All ids, each text's followed by ``end_id``, and the number of ids per text."""
         data, bounds = utf8(texts)
         lower = LOWER[data]
-        if self.ignores_case and not any(s in lower.tobytes() for s in self.special):  # case matters in special tokens
+        plain = not any(s in lower.tobytes() for s in self.special)  # in special tokens, case and marks matter
+        if self.ignores_case and plain:
             data = lower
-        solid = np.zeros(len(data) + 2, bool)
-        solid[1:-1] = NOT_SPACE[data]
-        cuts = solid[1:-1] & ~solid[:-2]
-        stop = np.flatnonzero((data == 0x2E) | (data == 0x2C))
-        stop = stop[(stop > 0) & ~solid[stop + 2]]
-        before = data[stop - 1]
-        cuts[stop[(before < 0x80) & _ALNUM[before]]] = True
+        kind = _KINDS[data]
+        cuts = np.zeros(len(data), bool)
+        cuts[1:] = (_CUTS if plain else _SPACE_CUTS)[kind[:-1] * np.uint8(8) + kind[1:]]
         cuts[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cuts)
-        ends = np.append(starts[1:], len(data))
+        solid = kind[starts] > 0
+        starts, ends = starts[solid], np.append(starts[1:], len(data))[solid]
         coded = pa.array(ByteHashes.of(data).ranges(starts, ends)).dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
         distinct = coded.dictionary.to_pylist()
@@ -125,7 +124,19 @@ class WordEncoder:
         return ids, np.diff(np.append(0, total[first[1:] + np.arange(len(texts))]))
 
 
-_ALNUM = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
+# Kinds of bytes: 0 white space, 1 letters, 2 digits, 3 marks, 4 the apostrophe, 5 all others.
+_KINDS = np.full(256, 5, np.uint8)
+_KINDS[0x21:0x7F] = 3
+_KINDS[0x30:0x3A] = 2
+_KINDS[0x41:0x5B] = _KINDS[0x61:0x7B] = 1
+_KINDS[0x27] = 4
+_KINDS[~NOT_SPACE] = 0
+# Whether a piece or a run of white space ends between two kinds, by 8 * first + second.
+_SPACE_CUTS = np.zeros(64, bool)
+_SPACE_CUTS[1:6] = _SPACE_CUTS[8:48:8] = True
+_CUTS = _SPACE_CUTS.copy()
+for _first, _second in ((1, 2), (1, 3), (1, 4), (2, 1), (2, 2), (2, 3), (2, 4), (3, 1), (3, 2), (4, 2)):
+    _CUTS[8 * _first + _second] = True
 
 
 @dataclass
