@@ -30,6 +30,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> Data
     near = rows.join(F.broadcast(partners.select(key, "_hot", *[F.col(c).alias(f"_hot_{c}") for c in others])), key, "left")
     settled = F.coalesce("_hot", F.col(key).isNull())
     spread = F.when(settled, F.abs(F.xxhash64(*rows.columns) % SPREAD) + 1).otherwise(0)
-    rest = table.select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_spread"), *others)
-    return (near.withColumns({"_key": F.when(~settled, F.col(key)), "_spread": spread}).join(rest, ["_key", "_spread"], "left")
+    # One key of two parts: with two keys, Spark may deal the rows by the first alone, which gathers the settled ones.
+    rest = table.where(F.col(key).isNotNull()).select(
+        F.struct(F.col(key).alias("key"), F.lit(0).cast("long").alias("spread")).alias("_key"), *others)
+    own = F.struct(F.when(~settled, F.col(key)).alias("key"), spread.cast("long").alias("spread"))
+    return (near.withColumn("_key", own).join(rest, "_key", "left")
             .select(*rows.columns, *[F.when(F.col("_hot"), F.col(f"_hot_{c}")).otherwise(F.col(c)).alias(c) for c in others]))
