@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -288,12 +289,47 @@ def test_toxic_words_are_learned_and_clean_texts_left_alone(spark, tmp_path):
     assert len(found) == 600 and all(r.predicted == truth[r.doc_id] and 0 <= r.score <= 1 for r in found)
 
 
+def test_a_copy_of_a_toxic_text_is_found_by_an_insult_that_occurs_once(spark):
+    # Invented texts; "grolk" is a made-up insult that only one labelled text has.
+    rng = random.Random(12)
+    texts = [_prose(rng, 40) for _ in range(200)]
+    rare = f"{_prose(rng, 20)} grolk {_prose(rng, 20)}"
+    examples = [(i, t, int(i < 40)) for i, t in enumerate(f"{t} zindel zindel" if i < 40 else t for i, t in enumerate(texts))]
+    examples.append((900, rare, 1))
+    unseen = [(1000, rare), (1001, rare.replace("grolk", "GROLK!")), (1002, texts[70]), (1003, _prose(rng, 40)), (1004, None), (1005, "grolk")]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in examples] + unseen, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in examples], "doc_id long, toxic int")
+    index = toxicity_neighbours.learn_examples(docs, labels)
+    found = {r.doc_id: r for r in toxicity_neighbours.score_toxicity(docs, index, ["doc_id"]).collect()}
+    assert all(found[i].score >= 0.5 and found[i].evidence[0] == 900 for i in (1000, 1001))
+    assert found[1002].score < 0.1 and found[1002].evidence[0] == 70
+    assert all(found[i].score < 0.5 and not found[i].evidence for i in (1003, 1004, 1005))
+
+
+def test_search_by_all_words_equals_a_comparison_with_every_example():
+    rng = np.random.default_rng(8)
+    counts = rng.integers(1, 4, (300, 60)) * (rng.random((300, 60)) < 0.3)
+    counts[150:] = np.maximum(counts[:150] + (rng.random((150, 60)) < 0.08), 0)
+    example, word = np.nonzero(counts)
+    idf = 1 + rng.random(60)
+    found = pd.DataFrame({"doc_id": example, "toxic": 0, "term": word, "n": counts[example, word]})
+    index = toxicity_neighbours.WordIndex.of(found, np.arange(60), idf, 2.0)
+    weights = np.where(counts > 0, (1 + np.log(np.maximum(counts, 1))) * idf, 0)
+    weights /= np.linalg.norm(weights, axis=1)[:, None]
+    cosines = weights @ weights.T
+    assert ((cosines >= 0.8).sum(axis=1) > 1).any()
+    for i in range(0, 300, 7):
+        own = np.flatnonzero(counts[i])
+        best, cosine = index.near(own, counts[i, own])
+        assert set(best) == set(np.flatnonzero(cosines[i] >= 0.8)) and np.allclose(cosine, cosines[i, best])
+
+
 def test_block_search_finds_the_true_nearest_examples():
     rng = np.random.default_rng(4)
     weights = rng.random((30, 500)) * (rng.random((30, 500)) < 0.2)
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
     tops = np.maximum.reduceat(weights, np.arange(0, 500, toxicity_neighbours.BLOCK), axis=1)
-    index = toxicity_neighbours.ExampleIndex(np.arange(30), np.ones(30), np.zeros(500), np.arange(500), weights, tops, 0.1, 0.1)
+    index = toxicity_neighbours.ExampleIndex(np.arange(30), np.ones(30), np.zeros(500), np.arange(500), weights, tops, 0.1, 0.1, None)
     for _ in range(20):
         term = np.sort(rng.choice(30, 4, replace=False))
         _, cosine = index.nearest(term, np.ones(4))

@@ -33,6 +33,8 @@ GRAM = 200
 INDEX_BYTES = (1 << 20) - 1
 # Segments that one task indexes, in bytes on average.
 TASK_BYTES = 8 << 20
+# A window on more than this share of all counted windows is hot.
+HOT_SHARE = 0.001
 
 _SEGMENTS = "key long, mark long, segment long, start long, windows long, again boolean"
 
@@ -199,10 +201,15 @@ def _count_windows(segments: DataFrame) -> DataFrame:
                                              ["mark", "segment", "first", "window"])
 
     windows = keep(segments.mapInArrow(hash_windows, "mark long, segment long, first long, window long"), "common_windows")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    twice = keep(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"), "repeated_hashes")
+    # Windows on more than this many rows are at most 1 / HOT_SHARE; they go to every task, so none gathers their rows.
+    many = F.col("n") > windows.count() * HOT_SHARE
+    hot = F.broadcast(twice.where(many).select("window"))
+    repeated = windows.join(hot, "window").unionByName(
+        windows.join(hot, "window", "left_anti").join(twice.where(~many).select("window"), "window"))
     # Consecutive windows of a segment keep the same distance from their row number.
     number = F.row_number().over(Window.partitionBy("mark", "segment").orderBy("first"))
-    return (windows.join(twice, "window").withColumn("run", F.col("first") - number).groupBy("mark", "segment", "run")
+    return (repeated.withColumn("run", F.col("first") - number).groupBy("mark", "segment", "run")
             .agg(F.min("first").alias("first"), (F.max("first") + 1).alias("last")).drop("run"))
 
 
@@ -222,8 +229,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     wanted = distinct.join(marks, "mark").select("key", "mark", "segment", "start", "windows")
     bodies = keep(_read_segments(texts, wanted).join(marks.select("mark", "common"), "mark"), "segment_texts")
     total = marks.where("NOT common").agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    task = F.pmod(F.xxhash64("mark"), F.lit(total // TASK_BYTES + 1)).alias("task")
-    indexed = (bodies.where("NOT common").select(task, "mark", "segment", "bytes", "body").groupBy("task")
+    tasks = total // TASK_BYTES + 1
+    task = F.pmod(F.xxhash64("mark"), F.lit(tasks)).alias("task")
+    # With a stated number of partitions, Spark doesn't merge small ones into a long task.
+    indexed = (bodies.where("NOT common").select(task, "mark", "segment", "bytes", "body").repartition(tasks, "task").groupBy("task")
                .applyInArrow(_index_segments, "mark long, segment long, first long, last long"))
     whole = distinct.where("n > 1").select("mark", "segment", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))
     found = keep(whole.union(indexed).union(_count_windows(bodies.where("common"))), "repeated_windows")

@@ -1,10 +1,14 @@
 """Toxicity of a text from its nearest labelled examples.
 
 Texts are compared by the TF-IDF cosine of telltale terms: words and word
-beginnings that labelled toxic texts have far more often than others.  The
-examples lie in an inverted index cut into blocks, each with the largest weight
-of every term.  A search visits blocks in order of the score they could reach
-and stops when none can improve the nearest neighbours, so results are exact.
+beginnings that labelled toxic texts have far more often than others.  A text
+without any is compared by all its words with the examples that have none
+either, so a copy of a toxic text is found however rare its insults are.
+
+In both cases the examples lie in an inverted index cut into blocks, each with
+the largest weight of every term.  A search visits blocks in order of the score
+they could reach and stops when none can improve its result, so results are
+exact.  Terms are weighted by the number of all documents that have them.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,41 +35,107 @@ LEAST_LIFT = 3.0
 LEAST_CHI_SQUARE = 30.0
 NEIGHBOURS = 25
 BLOCK = 64
+# Texts compared by all their words are neighbours from this cosine.
+LEAST_COSINE = 0.8
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[0x61:0x7B] = _LETTERS[0x80:] = True
 
 
-def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def terms(texts: pa.Array, beginnings: tuple[int, ...] = BEGINNINGS) -> tuple[np.ndarray, np.ndarray]:
     """(text number, term hash) of every word and word beginning; words are runs of letters, lower-cased."""
     data, bounds = utf8(texts)
     data = LOWER[data]
     found = words(data, bounds, _LETTERS)
     hashes = ByteHashes.of(data)
     text, term = [found.text], [found.hash]
-    for size in BEGINNINGS:
+    for size in beginnings:
         longer = found.end - found.start > size
         text.append(found.text[longer])
         term.append(hashes.ranges(found.start[longer], found.start[longer] + size))
     return np.concatenate(text), signed(np.concatenate(term))
 
 
-def term_counts(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def places(term: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Where each term stands in ``chosen`` (sorted hashes); -1 if nowhere."""
+    if not len(chosen):
+        return np.full(len(term), -1)
+    place = np.minimum(np.searchsorted(chosen, term), len(chosen) - 1)
+    return np.where(chosen[place] == term, place, -1)
+
+
+def term_counts(texts: pa.Array, chosen: np.ndarray | None = None,
+                beginnings: tuple[int, ...] = BEGINNINGS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text number, term, count); with ``chosen`` (sorted hashes) only those, as their places."""
-    text, term = terms(texts)
+    text, term = terms(texts, beginnings)
     if chosen is not None:
-        place = np.minimum(np.searchsorted(chosen, term), max(len(chosen) - 1, 0))
-        hit = chosen[place] == term if len(chosen) else np.zeros(len(term), bool)
-        text, term = text[hit], place[hit]
+        place = places(term, chosen)
+        text, term = text[place >= 0], place[place >= 0]
     order = np.lexsort((term, text))
     text, term = text[order], term[order]
     new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))[:len(term)])
     return text[new], term[new], np.diff(np.append(new, len(term)))
 
 
+def inverse_frequency(texts: int, having: np.ndarray | int) -> np.ndarray:
+    """Weight of a term that ``having`` of ``texts`` texts have."""
+    return np.log((1 + texts) / (1 + having)) + 1
+
+
+@dataclass
+class WordIndex:
+    """Examples by all their words, in blocks of BLOCK examples."""
+
+    words: np.ndarray  # sorted hashes
+    idf: np.ndarray
+    unseen_idf: float  # of a word that no example has: it weighs like one that a single document has
+    labels: np.ndarray
+    ids: np.ndarray
+    tops: np.ndarray  # words x blocks: the largest weight in each block, in 255ths, rounded up
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # word, example within the block, weight
+
+    @classmethod
+    def of(cls, found: pd.DataFrame, words: np.ndarray, idf: np.ndarray, unseen_idf: float) -> "WordIndex":
+        """``found`` has doc_id, toxic, term and n, the number of times that the example has the word."""
+        examples = found[["doc_id", "toxic"]].drop_duplicates().sort_values("doc_id")
+        example = np.searchsorted(examples["doc_id"], found["doc_id"])
+        word = np.searchsorted(words, found["term"])
+        weight = (1 + np.log(found["n"].to_numpy(float))) * idf[word]
+        weight /= np.sqrt(np.bincount(example, weight**2))[example]
+        order = np.argsort(example, kind="stable")
+        example, word, weight = example[order], word[order], weight[order]
+        tops = np.zeros((len(words), -(-len(examples) // BLOCK)), np.uint8)
+        np.maximum.at(tops, (word, example // BLOCK), np.ceil(np.minimum(weight, 1) * 255).astype(np.uint8))
+        cuts = np.searchsorted(example, np.arange(0, len(examples) + BLOCK, BLOCK))
+        blocks = [(word[a:b], example[a:b] % BLOCK, weight[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+        return cls(words, idf, unseen_idf, examples["toxic"].to_numpy(int), examples["doc_id"].to_numpy(np.int64), tops, blocks)
+
+    def near(self, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples with a cosine of LEAST_COSINE or more to a text of these words, nearest first, and the cosines."""
+        place = places(word, self.words)
+        known = place >= 0
+        query = (1 + np.log(count)) * np.where(known, self.idf[place] if len(self.idf) else 0, self.unseen_idf)
+        query /= np.linalg.norm(query)
+        place, query = place[known], query[known]
+        best, score = [np.zeros(0, int)], [np.zeros(0)]
+        if query @ query >= LEAST_COSINE**2:
+            reach = query @ self.tops[place] / 255
+            weights = np.zeros(len(self.words))
+            weights[place] = query
+            for block in np.flatnonzero(reach >= LEAST_COSINE - 1e-9):
+                own, example, weight = self.blocks[block]
+                cosine = np.bincount(example, weights[own] * weight)
+                close = np.flatnonzero(cosine >= LEAST_COSINE)
+                best.append(close + block * BLOCK)
+                score.append(np.minimum(cosine[close], 1))
+        best, score = np.concatenate(best), np.concatenate(score)
+        order = np.lexsort((best, -score))
+        return best[order], score[order]
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples by term, in blocks of BLOCK examples."""
+    """Labelled examples by telltale term, in blocks of BLOCK examples."""
 
     terms: np.ndarray  # sorted hashes
     idf: np.ndarray
@@ -74,6 +145,7 @@ class ExampleIndex:
     tops: np.ndarray  # terms x blocks: the largest weight in each block
     toxic_share: float  # of all labelled texts
     plain_score: float  # share of toxic texts among those without a telltale term
+    plain: WordIndex  # the examples without a telltale term
     seen: dict = field(default_factory=dict)
 
     def nearest(self, term: np.ndarray, count: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -103,19 +175,44 @@ class ExampleIndex:
             if len(self.seen) > 100_000:
                 self.seen.clear()
             best, cosine = self.nearest(term, count)
-            toxic = self.labels[best] == 1
-            yes = cosine[toxic].sum() * self.toxic_share
-            no = cosine[~toxic].sum() * (1 - self.toxic_share)
-            few = self.toxic_share
-            self.seen[key] = (yes + few * self.plain_score) / (yes + no + few), self.ids[best[:3]].tolist()
+            self.seen[key] = self._share(cosine, self.labels[best] == 1), self.ids[best[:3]].tolist()
         return self.seen[key]
 
+    def plain_vote(self, word: np.ndarray, count: np.ndarray) -> tuple[float, list[int]]:
+        """As ``vote``, for a text without telltale terms; votes are weighted by the inverse distance, so copies decide."""
+        best, cosine = self.plain.near(word, count)
+        return self._share(1 / (1.01 - cosine), self.plain.labels[best] == 1), self.plain.ids[best[:3]].tolist()
+
+    def _share(self, votes: np.ndarray, toxic: np.ndarray) -> float:
+        yes = votes[toxic].sum() * self.toxic_share
+        no = votes[~toxic].sum() * (1 - self.toxic_share)
+        few = self.toxic_share
+        return (yes + few * self.plain_score) / (yes + no + few) if few else 0.0
+
+
+def texts_having(docs: DataFrame, chosen: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of ``docs``, and for each of the ``chosen`` terms (sorted hashes) how many of them have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, having = 0, np.zeros(len(chosen), np.int64)
+        for part in slices(batches):
+            total += part.num_rows
+            having += np.bincount(term_counts(part.column("text"), chosen)[1], minlength=len(chosen))
+        place = np.flatnonzero(having)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, place)), pa.array(np.append(total, having[place]))], ["place", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    having = np.zeros(len(chosen) + 1, np.int64)
+    having[counts["place"]] = counts["n"]
+    return int(having[-1]), having[:-1]
+
 
 def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
     """An index over labelled texts; ``labels`` has doc_id and toxic, and a text labelled twice counts as toxic if once.
 
-    Shares of labels come from all rows.  Terms and examples come from at most
-    ``per_label`` texts of each label, so the index has a fixed bound.
+    Shares of labels and document frequencies come from all rows.  Terms and
+    examples come from at most ``per_label`` texts of each label, so the number
+    of examples has a fixed bound.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -141,7 +238,6 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
               .where((F.col("a") * max(neg, 1) > LEAST_LIFT * F.col("b") * max(pos, 1)) & (F.col("chi") >= LEAST_CHI_SQUARE))
               .orderBy(F.desc("chi"), "term").limit(MOST_TERMS).toPandas().sort_values("term"))
     term_hashes = chosen["term"].to_numpy(np.int64)
-    idf = np.log((1 + pos + neg) / (1 + (chosen["a"] + chosen["b"]).to_numpy(float))) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -151,10 +247,25 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
 
     found = texts.mapInArrow(vectors, "doc_id long, toxic int, place long, n long").groupBy("doc_id", "toxic", "place").agg(
         F.sum("n").alias("n")).toPandas()
-    return _index(found, term_hashes, idf, share, pos, neg)
 
+    def plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            telling = np.unique(term_counts(part.column("text"), term_hashes)[0])
+            part = part.take(pa.array(np.setdiff1d(np.arange(part.num_rows), telling)))
+            text, term, count = term_counts(part.column("text"), beginnings=())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), part.column("toxic").take(pa.array(text)),
+                                              term, count], ["doc_id", "toxic", "term", "n"])
+
+    plain = texts.dropDuplicates(["doc_id"]).mapInArrow(plain_words, "doc_id long, toxic int, term long, n long").toPandas()
+    word_hashes = np.unique(plain["term"].to_numpy(np.int64))
+    every = np.union1d(term_hashes, word_hashes)
+    total, having = texts_having(docs, every)
+    idf = inverse_frequency(total, having)
+    words_only = WordIndex.of(plain, word_hashes, idf[np.searchsorted(every, word_hashes)], float(inverse_frequency(total, 1)))
+    return _index(found, term_hashes, idf[np.searchsorted(every, term_hashes)], share, pos, neg, words_only)
 
-def _index(found, term_hashes: np.ndarray, idf: np.ndarray, share: float, pos: int, neg: int) -> ExampleIndex:
+
+def _index(found, term_hashes: np.ndarray, idf: np.ndarray, share: float, pos: int, neg: int, words_only: WordIndex) -> ExampleIndex:
     examples = found[["doc_id", "toxic"]].drop_duplicates().sort_values("doc_id").reset_index(drop=True)
     weights = np.zeros((len(term_hashes), len(examples)), np.float32)
     column = np.searchsorted(examples["doc_id"], found["doc_id"])
@@ -169,23 +280,33 @@ def _index(found, term_hashes: np.ndarray, idf: np.ndarray, share: float, pos: i
     plain = [(n - (examples["toxic"] == label).sum()) / max(1, n) for label, n in ((1, pos), (0, neg))]
     yes, no = plain[0] * share, plain[1] * (1 - share)
     return ExampleIndex(term_hashes, idf, examples["toxic"].to_numpy(int), examples["doc_id"].to_numpy(np.int64), weights,
-                        tops, share, float(yes / (yes + no)) if yes + no else share)
+                        tops, share, float(yes / (yes + no)) if yes + no else share, words_only)
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) place of each run of equal values."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return zip(starts, np.append(starts[1:], len(values)))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, keys: list[str]) -> DataFrame:
     """The ``keys`` columns of ``docs`` with score (0 to 1) and evidence, the ids of up to three nearest examples.
 
-    A text without telltale terms, like an empty or null one, gets the share of
-    toxic texts among such texts.
+    A text that has neither a telltale term nor a near example, like an empty or
+    null one, gets the share of toxic texts among those without telltale terms.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
-            text, term, count = term_counts(part.column("_text"), index.terms)
+            texts = part.column("_text")
             scores, evidence = np.full(part.num_rows, index.plain_score), [[]] * part.num_rows
-            starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])[:len(text)])
-            for a, b in zip(starts, np.append(starts[1:], len(text))):
+            text, term, count = term_counts(texts, index.terms)
+            for a, b in _runs(text):
                 scores[text[a]], evidence[text[a]] = index.vote(term[a:b], count[a:b])
+            rest = np.setdiff1d(np.arange(part.num_rows), text)
+            text, word, count = term_counts(texts.take(pa.array(rest)), beginnings=())
+            for a, b in _runs(text):
+                scores[rest[text[a]]], evidence[rest[text[a]]] = index.plain_vote(word[a:b], count[a:b])
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))],
                                              [*keys, "score", "evidence"])
 
