@@ -105,13 +105,14 @@ def integrity_report(tables: ShopTables) -> DataFrame:
         df = _table(tables, name)
         date_col = DATE_TEXT.get(name)
         bad_date = (F.col(date_col).isNotNull() & valid_day(date_col).isNull()) if date_col else F.lit(False)
-        basic = df.agg(F.count(F.lit(1)).alias("a"), F.count(F.when(F.col(key).isNull(), 1)).alias("b"),
-                       F.count(F.when(bad_date, 1)).alias("c"))
-        distinct_rows = df.groupBy(*df.columns).count().agg(F.count(F.lit(1)).alias("d"))
+        # Distinct rows with their number serve all figures that look at single rows.
+        basic = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.sum("_n").alias("a"), F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias("b"),
+            F.sum(F.when(bad_date, F.col("_n"))).alias("c"), F.count(F.lit(1)).alias("d"))
         repeated = (df.where(F.col(key).isNotNull()).groupBy(key).count()
                     .agg(F.count(F.when(F.col("count") > 1, 1)).alias("e")))
-        stacked = (one_row(basic, n_rows=F.col("a"), null_keys=F.col("b"), bad_dates=F.col("c"))
-                   .unionByName(one_row(distinct_rows, n_distinct=F.col("d")))
+        stacked = (one_row(basic, n_rows=F.coalesce("a", F.lit(0)), null_keys=F.coalesce("b", F.lit(0)),
+                           bad_dates=F.coalesce("c", F.lit(0)), n_distinct=F.col("d"))
                    .unionByName(one_row(repeated, repeated_keys=F.col("e")))
                    .unionByName(one_row(_orphan_rows(tables, name), orphan_rows=F.col("orphan_rows"))))
         totals = stacked.agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])

@@ -374,18 +374,21 @@ def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None
                           months: int = DEFAULT_MONTHS, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The flagship report for each as_of date, in one pass over the data.
 
-    Lines are rolled up per (customer, day) and each roll-up is sent to every
-    report run whose cutoff it passes (an array filter over the bounded list
-    of dates, then explode), so one scan and one shuffle serve all runs.  The
+    A day counts for all runs up to the last one whose cutoff it passes.  Lines
+    are summed per customer and number of such runs, and only these sums, at
+    most one per run, are sent to each run they count for.  The
     top ``n`` per run is taken with a ranked filter that Spark evaluates as a
     per-task top-n before its shuffle; favourites are computed only for the
     customers that made a top list.
     """
-    dates = as_of_dates or month_firsts(MONTHLY_FIRST_AS_OF, MONTHLY_LAST_AS_OF)
+    dates = sorted(as_of_dates or month_firsts(MONTHLY_FIRST_AS_OF, MONTHLY_LAST_AS_OF))
     runs = F.array(*[F.lit(d) for d in dates])
 
-    def runs_counting(day):
-        return F.filter(runs, lambda a: months_before(a, months) <= day)
+    def n_runs(day):
+        return F.size(F.filter(runs, lambda a: months_before(a, months) <= day))
+
+    def as_of():
+        return F.explode(F.slice(runs, 1, F.col("n_runs"))).alias("as_of")
 
     earliest = min(python_months_before(d, months) for d in dates)
     orders = (current_order_headers(tables.order_headers, keep=["customer_id", "order_date"],
@@ -397,10 +400,10 @@ def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None
     spender = orders.join(lines, "order_id")
     ids = _customer_ids(tables.customers).distinct()
 
-    per_day = (order_rollup(spender).groupBy("customer_id", "day")
-               .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
-                    F.sum("spent").alias("spent")))
-    totals = (per_day.select("*", F.explode(runs_counting(F.col("day"))).alias("as_of"))
+    spans = (order_rollup(spender).groupBy("customer_id", n_runs(F.col("day")).alias("n_runs"))
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
+                  F.sum("spent").alias("spent"), F.max("day").alias("day")))
+    totals = (spans.select("*", as_of())
               .groupBy("as_of", "customer_id")
               .agg(F.sum("orders").cast("bigint").alias("total_orders"),
                    F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
@@ -414,12 +417,12 @@ def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None
     listed = top.select("customer_id").distinct()
     products = representative(tables.products.select("product_id", "category_id"), "product_id")
     categories = representative(tables.categories.select("category_id", "category_name"), "category_id")
-    cat_day = (spender.join(F.broadcast(listed), "customer_id", "left_semi")
-               .groupBy("customer_id", "product_id", "day").agg(F.sum("amount").alias("spent"))
-               .join(products, "product_id").join(categories, "category_id")
-               .groupBy("customer_id", "category_id", "category_name", "day")
-               .agg(F.sum("spent").alias("spent")))
-    cat_runs = (cat_day.select("*", F.explode(runs_counting(F.col("day"))).alias("as_of"))
+    cat_spans = (spender.join(F.broadcast(listed), "customer_id", "left_semi")
+                 .groupBy("customer_id", "product_id", n_runs(F.col("day")).alias("n_runs")).agg(F.sum("amount").alias("spent"))
+                 .join(products, "product_id").join(categories, "category_id")
+                 .groupBy("customer_id", "category_id", "category_name", "n_runs")
+                 .agg(F.sum("spent").alias("spent")))
+    cat_runs = (cat_spans.select("*", as_of())
                 .join(F.broadcast(top.select("as_of", "customer_id")), ["as_of", "customer_id"], "left_semi")
                 .groupBy("as_of", "customer_id", "category_id", "category_name")
                 .agg(F.sum("spent").alias("cat_spent")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import as_date, month_start, python_months_before, valid_day
 from tillroll.functions.money import MONEY_SUM, line_amount, zero_money
+from tillroll.operators.joins import hot_keys, look_up
 from tillroll.operators.ordering import global_positions
 from tillroll.operators.versions import current_order_headers, current_order_items, representative
 from tillroll.session import cut_lineage, run_folder, write_table
@@ -109,6 +110,16 @@ def category_monthly_revenue(tables: ShopTables) -> DataFrame:
             .select("category_id", "month", "category_name", "revenue", "units", "n_orders"))
 
 
+def weekly_category_revenue(tables: ShopTables) -> DataFrame:
+    """Revenue and units per category (or the uncategorised group) and week, which starts on Monday."""
+    week = F.to_date(F.date_trunc("week", "day")).alias("week_start")
+    per_product = (sales_lines(tables).groupBy("product_id", week)
+                   .agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units")))
+    return (_with_category(per_product, tables).groupBy("category_id", "week_start")
+            .agg(F.coalesce(F.sum("revenue"), zero_money()).cast(MONEY_SUM).alias("revenue"),
+                 F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units")))
+
+
 def daily_revenue(tables: ShopTables) -> DataFrame:
     per_order = (sales_lines(tables).groupBy("order_id", "day")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
@@ -176,13 +187,14 @@ def _active_months(tables: ShopTables) -> DataFrame:
 def cohort_retention(tables: ShopTables) -> DataFrame:
     active = _active_months(tables).withColumn(
         "months_since", F.months_between("month", "first_month").cast("int"))
-    last_month = active.agg(F.max("month")).first()[0]
+    # One row per cohort and month, stored so that the sales lines are computed once.
+    counts = cut_lineage(active.groupBy(F.col("first_month").alias("cohort"), "months_since")
+                         .agg(F.count(F.lit(1)).alias("active")))
+    last_month = counts.agg(F.max(F.add_months("cohort", F.col("months_since")))).first()[0]
     if last_month is None:
         spark = tables.order_headers.sparkSession
         return spark.createDataFrame([], "cohort date, months_since int, cohort_size bigint, "
                                          "active bigint, retention double")
-    counts = (active.groupBy(F.col("first_month").alias("cohort"), "months_since")
-              .agg(F.count(F.lit(1)).alias("active")))
     sizes = counts.where(F.col("months_since") == 0).select("cohort", F.col("active").alias("cohort_size"))
     # One row per cohort and month up to the last active month: cohorts x months.
     grid = sizes.select("cohort", "cohort_size", F.explode(F.sequence(
@@ -247,8 +259,10 @@ def customer_spend_rank(tables: ShopTables) -> DataFrame:
     n = positioned.count()
     # A spend value's rank is the first position holding it.
     first_pos = positioned.groupBy("spend").agg(F.min("_pos").alias("rank"))
+    # Many customers may share a spend, such as 0.
+    ranked = look_up(positioned, first_pos, "spend", hot_keys(positioned, "spend"))
     denominator = F.lit(max(n - 1, 1))
-    return (positioned.join(first_pos, "spend")
+    return (ranked
             .select("customer_id", "spend", F.col("rank").cast("bigint").alias("rank"),
                     (F.when(F.lit(n) > 1, (F.col("rank") - 1) / denominator).otherwise(F.lit(0.0)))
                     .cast("double").alias("percent_rank")))
@@ -281,6 +295,10 @@ def run_category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFram
     return category_monthly_revenue(ShopTables.read(spark, data_dir))
 
 
+def run_weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_category_revenue(ShopTables.read(spark, data_dir))
+
+
 def run_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue(ShopTables.read(spark, data_dir))
 

@@ -30,6 +30,11 @@ SELECT category_id, CAST(date_trunc('month', day) AS DATE) AS month, any_value(c
        count(DISTINCT order_id) AS n_orders
 FROM cat_sales GROUP BY 1, 2"""
 
+WEEKLY_CATEGORY_REVENUE = _BASE + _WITH_CATEGORY + """
+SELECT category_id, CAST(date_trunc('week', day) AS DATE) AS week_start,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM cat_sales GROUP BY 1, 2"""
+
 DAILY_REVENUE = _BASE + """
 SELECT day, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines,
        CAST(sum(quantity) AS BIGINT) AS units, CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue

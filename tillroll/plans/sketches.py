@@ -1,6 +1,6 @@
 """Approximate answers that stay cheap at any scale.
 
-Distinct buyers use HyperLogLog++ sketches and quantiles use Spark's
+Distinct buyers use HyperLogLog sketches and quantiles use Spark's
 Greenwald-Khanna summaries; both are partial aggregates merged across tasks,
 so neither ever holds a group's raw values in one place.
 """
@@ -16,23 +16,28 @@ from tillroll.plans.sales import product_categories, sales_lines
 from tillroll.session import cut_lineage
 from tillroll.sources.tables import ShopTables
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps a 5%
-# error bound at five standard deviations.
-DISTINCT_RSD = 0.01
+# A distinct-count sketch has 2**DISTINCT_BITS cells.  Its standard error is
+# then 0.8%, which keeps a 5% error bound at six standard deviations.
+DISTINCT_BITS = 14
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_distinct_buyers(tables: ShopTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per category group and month."""
+def approx_distinct_buyers(tables: ShopTables, bits: int = DISTINCT_BITS) -> DataFrame:
+    """Estimated distinct buying customers per category group and month.
+
+    Buyers are sketched per product and month, so products meet their
+    categories with one row a month, however often they sell.
+    """
     lines = (sales_lines(tables).where(F.col("customer_id").isNotNull())
              .select("customer_id", "product_id", month_start("day").alias("month")))
     mapping = product_categories(tables).select("product_id", "category_id")
-    return (lines.join(mapping, "product_id", "left")
+    per_product = lines.groupBy("product_id", "month").agg(F.hll_sketch_agg("customer_id", bits).alias("buyers"))
+    return (per_product.join(mapping, "product_id", "left")
             .groupBy("category_id", "month")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("n_buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("bigint").alias("n_buyers")))
 
 
 def approx_spend_quantiles(tables: ShopTables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
