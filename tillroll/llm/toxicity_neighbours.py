@@ -107,7 +107,8 @@ class WordIndex:
         tops = np.zeros((len(words), -(-len(examples) // BLOCK)), np.uint8)
         np.maximum.at(tops, (word, example // BLOCK), np.ceil(np.minimum(weight, 1) * 255).astype(np.uint8))
         cuts = np.searchsorted(example, np.arange(0, len(examples) + BLOCK, BLOCK))
-        blocks = [(word[a:b], example[a:b] % BLOCK, weight[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+        word, example, weight = word.astype(np.int32), (example % BLOCK).astype(np.uint8), weight.astype(np.float32)
+        blocks = [(word[a:b], example[a:b], weight[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
         return cls(words, idf, unseen_idf, examples["toxic"].to_numpy(int), examples["doc_id"].to_numpy(np.int64), tops, blocks)
 
     def near(self, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +123,7 @@ class WordIndex:
             reach = query @ self.tops[place] / 255
             weights = np.zeros(len(self.words))
             weights[place] = query
-            for block in np.flatnonzero(reach >= LEAST_COSINE - 1e-9):
+            for block in np.flatnonzero(reach >= LEAST_COSINE - 1e-6):
                 own, example, weight = self.blocks[block]
                 cosine = np.bincount(example, weights[own] * weight)
                 close = np.flatnonzero(cosine >= LEAST_COSINE)
@@ -201,7 +202,7 @@ def texts_having(docs: DataFrame, chosen: np.ndarray) -> tuple[int, np.ndarray]:
         place = np.flatnonzero(having)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, place)), pa.array(np.append(total, having[place]))], ["place", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     having = np.zeros(len(chosen) + 1, np.int64)
     having[counts["place"]] = counts["n"]
     return int(having[-1]), having[:-1]
@@ -236,7 +237,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
     spread = expected * neg / max(1, pos + neg)
     chosen = (counts.withColumn("chi", F.pow(F.col("a") - expected, 2) / F.greatest(spread, F.lit(1e-9)))
               .where((F.col("a") * max(neg, 1) > LEAST_LIFT * F.col("b") * max(pos, 1)) & (F.col("chi") >= LEAST_CHI_SQUARE))
-              .orderBy(F.desc("chi"), "term").limit(MOST_TERMS).toPandas().sort_values("term"))
+              .orderBy(F.desc("chi"), "term").limit(MOST_TERMS).toArrow().to_pandas().sort_values("term"))
     term_hashes = chosen["term"].to_numpy(np.int64)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +247,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
                                               place, count], ["doc_id", "toxic", "place", "n"])
 
     found = texts.mapInArrow(vectors, "doc_id long, toxic int, place long, n long").groupBy("doc_id", "toxic", "place").agg(
-        F.sum("n").alias("n")).toPandas()
+        F.sum("n").alias("n")).toArrow().to_pandas()
 
     def plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -256,7 +257,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), part.column("toxic").take(pa.array(text)),
                                               term, count], ["doc_id", "toxic", "term", "n"])
 
-    plain = texts.dropDuplicates(["doc_id"]).mapInArrow(plain_words, "doc_id long, toxic int, term long, n long").toPandas()
+    plain = texts.dropDuplicates(["doc_id"]).mapInArrow(plain_words, "doc_id long, toxic int, term long, n long").toArrow().to_pandas()
     word_hashes = np.unique(plain["term"].to_numpy(np.int64))
     every = np.union1d(term_hashes, word_hashes)
     total, having = texts_having(docs, every)
