@@ -1,11 +1,14 @@
 import datetime as dt
+import shutil
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.shop_fixtures import shop_tables
-from tillroll.plans import ingest, sales
-from tillroll.streaming import orders
+from tillroll.operators.versions import current_order_headers
+from tillroll.plans import ingest, report, sales
+from tillroll.streaming import incremental, orders
 
 
 def _stage(df, folder, cuts, first=0):
@@ -20,32 +23,87 @@ def _stage(df, folder, cuts, first=0):
         part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{first + k:04d}")
 
 
-def test_customer_spend_survives_restart_and_late_rows(spark, scratch):
-    # Corrections and a line arriving before its order, all made up.
+@pytest.fixture(scope="module")
+def arrivals(spark, scratch):
+    """Shop tables, and folders of their order rows: those of the first day, and all of them."""
+    # Corrections, an order that moves to another day and customer, and a line arriving before its order, all made up.
     t = dt.datetime(2025, 6, 1, 12)
     later = t + dt.timedelta(days=5)
     tables = shop_tables(
         spark,
         extra_orders=[(104, 9, "2025-02-01", None, later), (200, 8, "2025-05-30", None, later)],
         extra_items=[(16, 110, 50, 3, D("30.00"), t + dt.timedelta(days=4)), (99, 200, 20, 1, D("40.00"), t)])
-    cast = [F.col(c).cast("timestamp_ntz") if c == "received_at" else F.col(c) for c in tables.order_headers.columns]
-    headers = tables.order_headers.select(*cast)
-    items = tables.order_items.select(*[F.col(c).cast("timestamp_ntz") if c == "received_at" else F.col(c)
-                                        for c in tables.order_items.columns])
-    root = f"{scratch}/stream-spend"
-    cuts = [dt.datetime(2025, 6, 1, 12, 5), t + dt.timedelta(days=1)]
-    # First run sees only the first two slices; the restart sees the rest.
-    _stage(headers.where(F.col("received_at") < F.lit(cuts[1])), f"{root}/src/h", cuts[:1])
-    _stage(items.where(F.col("received_at") < F.lit(cuts[1])), f"{root}/src/i", cuts[:1])
-    orders.streaming_customer_spend(spark, f"{root}/src/h", f"{root}/src/i", f"{root}/job")
-    _stage(headers.where(F.col("received_at") >= F.lit(cuts[1])), f"{root}/src/h", [], first=2)
-    _stage(items.where(F.col("received_at") >= F.lit(cuts[1])), f"{root}/src/i", [], first=2)
-    got = orders.streaming_customer_spend(spark, f"{root}/src/h", f"{root}/src/i", f"{root}/job")
-    want = sales.customer_lifetime_spend(tables)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    # Replaying the same input changes nothing.
-    again = orders.streaming_customer_spend(spark, f"{root}/src/h", f"{root}/src/i", f"{root}/job")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
+    root = f"{scratch}/stream-sources"
+    cut = t + dt.timedelta(days=1)
+    for name, df in (("h", tables.order_headers), ("i", tables.order_items)):
+        df = df.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        early = df.where(F.col("received_at") < F.lit(cut))
+        _stage(early, f"{root}/early/{name}", [dt.datetime(2025, 6, 1, 12, 5)])
+        _stage(df.where(F.col("received_at") >= F.lit(cut)), f"{root}/late/{name}", [], first=2)
+    return tables, root
+
+
+def _rows(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def _in_two_runs(job, root: str, scratch: str, name: str):
+    """The job's result after a run over the early arrivals, and a second run once the late ones are there."""
+    src = f"{scratch}/{name}"
+    shutil.copytree(f"{root}/early", f"{src}/src")
+    job(f"{src}/src", f"{src}/job")
+    shutil.copytree(f"{root}/late", f"{src}/src", dirs_exist_ok=True)
+    first = _rows(job(f"{src}/src", f"{src}/job"))
+    assert _rows(job(f"{src}/src", f"{src}/job")) == first  # nothing new has arrived
+    return first
+
+
+def test_customer_spend_survives_restart_and_late_rows(spark, scratch, arrivals):
+    tables, root = arrivals
+    got = _in_two_runs(lambda src, out: orders.streaming_customer_spend(spark, f"{src}/h", f"{src}/i", out),
+                       root, scratch, "stream-spend")
+    assert got == _rows(sales.customer_lifetime_spend(tables))
+    # The late arrivals name orders 104, 110 and 200: only customers who ever had one of them are written again.
+    log = spark.read.parquet(f"{scratch}/stream-spend/job/results")
+    last = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0])
+    had = tables.order_headers.where("order_id IN (104, 110, 200)").select("customer_id").distinct()
+    assert _rows(last.select("customer_id")) == _rows(had)
+    assert had.count() < len(got)
+
+
+def test_daily_revenue_follows_orders_to_other_days(spark, scratch, arrivals):
+    tables, root = arrivals
+    got = _in_two_runs(lambda src, out: orders.streaming_daily_revenue(spark, f"{src}/h", f"{src}/i", out),
+                       root, scratch, "stream-days")
+    assert got == _rows(sales.daily_revenue(tables))
+
+
+def test_current_orders_hold_the_last_version(spark, scratch, arrivals):
+    tables, root = arrivals
+    got = _in_two_runs(lambda src, out: orders.streaming_order_ingest(spark, f"{src}/h", out), root, scratch, "stream-orders")
+    assert got == _rows(current_order_headers(tables.order_headers, keep_null_keys=False))
+
+
+def test_top_customers_stay_current(spark, scratch, arrivals):
+    tables, root = arrivals
+    as_of = dt.date(2025, 6, 30)
+    got = _in_two_runs(lambda src, out: orders.streaming_top_customers(
+        spark, f"{src}/h", f"{src}/i", out, tables.customers, tables.categories, tables.products, as_of, n=3),
+        root, scratch, "stream-top")
+    want = report.top_customers(tables, as_of, n=3)
+    assert got and [r[1:] for r in got] == [tuple(r) for r in want.collect()]
+
+
+def test_buckets_find_all_rows_of_a_key(spark, tmp_path):
+    schema = orders.HEADERS
+    log = incremental.KeyedLog(spark, str(tmp_path / "log"), schema, "order_id")
+    ids = [-5, 0, 70_000, 2 ** 40, 2 ** 63 - 1, -2 ** 63, None]
+    for batch in range(2):
+        log.append(spark.createDataFrame([(i, batch, None, None, None) for i in ids], schema), batch)
+    log.append(spark.createDataFrame([(i, 1, None, None, None) for i in ids], schema), 1)  # a replay
+    keys = incremental.distinct_keys(spark.createDataFrame([(i,) for i in ids[::2]], "order_id bigint"), "order_id")
+    assert _rows(log.rows_of(keys).select("order_id", "customer_id")) == sorted(
+        ((i, b) for i in ids[::2] if i is not None for b in range(2)), key=str)
 
 
 def test_lateness_limit_closes_each_day_once(spark, scratch):

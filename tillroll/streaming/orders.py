@@ -2,8 +2,8 @@
 
 Each job reads its sources as file streams (one arrival slice per micro-batch)
 and maintains its result with ``tillroll.streaming.incremental``: arrivals go
-to a log, results are recomputed for the touched keys only, using the batch
-plans over the log rows of those keys, and a new result version is published.
+to logs, results are recomputed for the touched keys only, using the batch
+plans over the log rows of those keys, and only these results are written.
 
 The touched keys are found from *every* logged version of a touched order or
 line, so a correction that moves an order to another day or customer updates
@@ -14,8 +14,9 @@ counted once the order arrives.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -27,7 +28,7 @@ from tillroll.plans import report
 from tillroll.plans.ingest import STATUS_TABLE, current_load, drop_batches, load_units
 from tillroll.plans.sales import customer_lifetime_spend, daily_revenue
 from tillroll.sources.tables import ShopTables
-from tillroll.streaming.incremental import (append_log, file_stream, latest_result, merge_by_keys, publish,
+from tillroll.streaming.incremental import (KeyedLog, append_log, current_result, distinct_keys, file_stream, publish,
                                             read_log, run_stream)
 
 
@@ -53,52 +54,51 @@ class Layout:
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.results = f"{self.root}/results"
-        self.headers_log = f"{self.root}/log/order_headers"
-        self.items_log = f"{self.root}/log/order_items"
         self.files_log = f"{self.root}/log/landing_files"
         self.tables = f"{self.root}/tables"
 
 
-def _tagged(spark: SparkSession, headers_src: str | None, items_src: str | None) -> DataFrame:
+def _tagged(spark: SparkSession, headers_src: str, items_src: str, files_per_batch: int) -> DataFrame:
     """One stream of both sources, each row tagged with its source."""
-    streams = []
-    if headers_src:
-        streams.append(file_stream(spark, headers_src, HEADERS).withColumn(TAG, F.lit("h")))
-    if items_src:
-        streams.append(file_stream(spark, items_src, ITEMS).withColumn(TAG, F.lit("i")))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s, allowMissingColumns=True)
-    return out
-
-
-def _split_and_log(batch: DataFrame, batch_id: int, paths: Layout) -> tuple[DataFrame, DataFrame]:
-    h = batch.where(F.col(TAG) == "h").select(*HEADERS.fieldNames()) if "order_date" in batch.columns \
-        else batch.sparkSession.createDataFrame([], HEADERS)
-    i = batch.where(F.col(TAG) == "i").select(*ITEMS.fieldNames()) if "order_item_id" in batch.columns \
-        else batch.sparkSession.createDataFrame([], ITEMS)
-    append_log(h, paths.headers_log, batch_id)
-    append_log(i, paths.items_log, batch_id)
-    return h, i
-
-
-def _touched_orders(h: DataFrame, i: DataFrame, items_log: DataFrame) -> DataFrame:
-    """Orders touched by a batch: its headers, its lines' orders, and every
-    order an earlier version of one of its lines pointed to."""
-    line_ids = i.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
-    earlier = items_log.join(line_ids, "order_item_id", "left_semi").select("order_id")
-    return (h.select("order_id").unionByName(i.select("order_id")).unionByName(earlier)
-            .where(F.col("order_id").isNotNull()).distinct())
-
-
-def _subset(headers_log: DataFrame, items_log: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All logged versions of the given orders, and of every line that ever pointed to them."""
-    headers = headers_log.join(orders, "order_id", "left_semi")
-    touching = items_log.join(orders, "order_id", "left_semi")
-    line_ids = touching.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
-    items = (items_log.join(line_ids, "order_item_id", "left_semi")
-             .unionByName(touching.where(F.col("order_item_id").isNull())))
-    return headers, items
+    return (file_stream(spark, headers_src, HEADERS, files_per_batch).withColumn(TAG, F.lit("h"))
+            .unionByName(file_stream(spark, items_src, ITEMS, files_per_batch).withColumn(TAG, F.lit("i")),
+                         allowMissingColumns=True))
+
+
+class ArrivalLogs:
+    """All versions of orders and lines that have arrived, found by order, line or result group.
+
+    Lines are logged twice, by line id and by order id.  ``groups`` says which
+    orders ever belonged to a result group, such as a day or a customer.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, group: str, group_of: Column):
+        kind = HEADERS[group].dataType if group in HEADERS.fieldNames() else _D
+        self.group, self.group_of = group, group_of.alias(group)
+        self.headers = KeyedLog(spark, f"{root}/log/order_headers", HEADERS, "order_id")
+        self.lines = KeyedLog(spark, f"{root}/log/lines_by_id", ITEMS, "order_item_id")
+        self.order_lines = KeyedLog(spark, f"{root}/log/lines_by_order", ITEMS, "order_id")
+        self.groups = KeyedLog(spark, f"{root}/log/groups", _schema((group, kind), ("order_id", _L)), group)
+
+    def append(self, headers: DataFrame, items: DataFrame, batch_id: int) -> None:
+        self.headers.append(headers, batch_id)
+        self.groups.append(headers.select(self.group_of, "order_id"), batch_id)
+        self.lines.append(items, batch_id)
+        self.order_lines.append(items, batch_id)
+
+    def touched_groups(self, headers: DataFrame, items: DataFrame) -> DataFrame:
+        """Groups of every version of the orders that a batch names, or that its lines ever pointed to."""
+        earlier = self.lines.rows_of(distinct_keys(items, "order_item_id"))
+        named = headers.select("order_id").union(items.select("order_id")).union(earlier.select("order_id"))
+        versions = self.headers.rows_of(distinct_keys(named, "order_id"))
+        return distinct_keys(versions.select(self.group_of), self.group)
+
+    def members(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All versions of the orders of ``groups``, and of every line that ever pointed to them."""
+        orders = distinct_keys(self.groups.rows_of(groups), "order_id")
+        touching = self.order_lines.rows_of(orders)
+        items = self.lines.rows_of(distinct_keys(touching, "order_item_id"))
+        return self.headers.rows_of(orders), items.unionByName(touching.where(F.col("order_item_id").isNull()))
 
 
 def _empty_dims(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -111,43 +111,37 @@ def _empty_dims(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 # Current orders, upserted by order id.
 
-def streaming_order_ingest(spark: SparkSession, headers_src: str, root: str) -> DataFrame:
+def streaming_order_ingest(spark: SparkSession, headers_src: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Merge arriving order headers into a current-orders table (latest received_at per order)."""
     paths = Layout(root)
+    log = KeyedLog(spark, f"{paths.root}/log/order_headers", HEADERS, "order_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        h, _ = _split_and_log(batch, batch_id, paths)
-        touched = h.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        log = read_log(spark, paths.headers_log, HEADERS)
-        recomputed = current_order_headers(log.join(touched, "order_id", "left_semi"))
-        previous = latest_result(spark, paths.results, HEADERS)
-        publish(merge_by_keys(previous, recomputed, touched, ["order_id"]), paths.results, batch_id)
+        log.append(batch, batch_id)
+        touched = distinct_keys(batch, "order_id")
+        publish(current_order_headers(log.rows_of(touched)), touched, "order_id", paths.results, batch_id)
 
-    run_stream(_tagged(spark, headers_src, None), paths.checkpoint, on_batch)
-    return latest_result(spark, paths.results, HEADERS)
+    run_stream(file_stream(spark, headers_src, HEADERS, files_per_batch), paths.checkpoint, on_batch)
+    return current_result(spark, paths.results, HEADERS, "order_id")
 
 
 # Group results recomputed for touched groups.
 
-def _maintain(spark: SparkSession, headers_src: str, items_src: str, root: str, schema: StructType,
-              keys: list[str], groups_of: callable, compute: callable) -> DataFrame:
+def _maintain(spark: SparkSession, headers_src: str, items_src: str, root: str, files_per_batch: int, schema: StructType,
+              group: str, group_of: Column, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``compute`` (headers, items), one row per ``group``, up to date while both sources arrive."""
     paths = Layout(root)
+    logs = ArrivalLogs(spark, paths.root, group, group_of)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        h, i = _split_and_log(batch, batch_id, paths)
-        headers_log = read_log(spark, paths.headers_log, HEADERS)
-        items_log = read_log(spark, paths.items_log, ITEMS)
-        orders = _touched_orders(h, i, items_log)
-        # Groups of every logged version of the touched orders.
-        groups = groups_of(headers_log.join(orders, "order_id", "left_semi")).distinct()
-        members = groups_of(headers_log, keep_order=True).join(groups, keys, "left_semi").select("order_id")
-        sub_h, sub_i = _subset(headers_log, items_log, members.distinct())
-        recomputed = compute(sub_h, sub_i)
-        previous = latest_result(spark, paths.results, schema)
-        publish(merge_by_keys(previous, recomputed, groups, keys), paths.results, batch_id)
-
-    run_stream(_tagged(spark, headers_src, items_src), paths.checkpoint, on_batch)
-    return latest_result(spark, paths.results, schema)
+        headers = batch.where(F.col(TAG) == "h").select(*HEADERS.fieldNames())
+        items = batch.where(F.col(TAG) == "i").select(*ITEMS.fieldNames())
+        logs.append(headers, items, batch_id)
+        groups = logs.touched_groups(headers, items)
+        publish(compute(*logs.members(groups)), groups, group, paths.results, batch_id)
+
+    run_stream(_tagged(spark, headers_src, items_src, files_per_batch), paths.checkpoint, on_batch)
+    return current_result(spark, paths.results, schema, group)
 
 
 DAILY = _schema(("day", _D), ("n_orders", _L), ("n_lines", _L), ("units", _L), ("revenue", _SUM))
@@ -155,28 +149,21 @@ CUSTOMER_SPEND = _schema(("customer_id", _L), ("n_orders", _L), ("n_items", _L),
                          ("last_day", _D))
 
 
-def _days_of(headers: DataFrame, keep_order: bool = False) -> DataFrame:
-    cols = [valid_day("order_date").alias("day")] + ([F.col("order_id")] if keep_order else [])
-    return headers.select(*cols).where(F.col("day").isNotNull())
-
-
-def _customers_of(headers: DataFrame, keep_order: bool = False) -> DataFrame:
-    cols = ["customer_id"] + (["order_id"] if keep_order else [])
-    return headers.select(*cols).where(F.col("customer_id").isNotNull())
-
-
-def streaming_daily_revenue(spark: SparkSession, headers_src: str, items_src: str, root: str) -> DataFrame:
+def streaming_daily_revenue(spark: SparkSession, headers_src: str, items_src: str, root: str,
+                            files_per_batch: int = 1) -> DataFrame:
     """Revenue per order day, every late row counted however late it arrives."""
     def compute(sub_h, sub_i):
         return daily_revenue(ShopTables(*_empty_dims(spark), sub_h, sub_i))
-    return _maintain(spark, headers_src, items_src, root, DAILY, ["day"], _days_of, compute)
+    return _maintain(spark, headers_src, items_src, root, files_per_batch, DAILY, "day", valid_day("order_date"), compute)
 
 
-def streaming_customer_spend(spark: SparkSession, headers_src: str, items_src: str, root: str) -> DataFrame:
+def streaming_customer_spend(spark: SparkSession, headers_src: str, items_src: str, root: str,
+                             files_per_batch: int = 1) -> DataFrame:
     """Lifetime spend per customer, corrections replacing earlier versions."""
     def compute(sub_h, sub_i):
         return customer_lifetime_spend(ShopTables(*_empty_dims(spark), sub_h, sub_i))
-    return _maintain(spark, headers_src, items_src, root, CUSTOMER_SPEND, ["customer_id"], _customers_of, compute)
+    return _maintain(spark, headers_src, items_src, root, files_per_batch, CUSTOMER_SPEND, "customer_id",
+                     F.col("customer_id"), compute)
 
 
 REPORT_ROW = _schema(("customer_id", _L), ("full_name", _S), ("email", _S), ("total_orders", _L),
@@ -187,12 +174,13 @@ REPORT_ROW = _schema(("customer_id", _L), ("full_name", _S), ("email", _S), ("to
 def streaming_top_customers(spark: SparkSession, headers_src: str, items_src: str, root: str,
                             customers: DataFrame, categories: DataFrame, products: DataFrame,
                             as_of: dt.date = report.DEFAULT_AS_OF, months: int = report.DEFAULT_MONTHS,
-                            n: int = report.DEFAULT_TOP_N) -> DataFrame:
+                            n: int = report.DEFAULT_TOP_N, files_per_batch: int = 1) -> DataFrame:
     """The flagship report kept current: per-customer report rows are maintained
     for touched customers, and the top ``n`` is taken from them."""
     def compute(sub_h, sub_i):
         return report.report_columns(ShopTables(customers, categories, products, sub_h, sub_i), as_of, months)
-    rows = _maintain(spark, headers_src, items_src, root, REPORT_ROW, ["customer_id"], _customers_of, compute)
+    rows = _maintain(spark, headers_src, items_src, root, files_per_batch, REPORT_ROW, "customer_id",
+                     F.col("customer_id"), compute)
     top = rows.orderBy(F.col("total_spent").desc(), F.col("customer_id").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("total_spent").desc(), F.col("customer_id").asc()))
     return top.select(rank.alias("rank"), *REPORT_ROW.fieldNames())
