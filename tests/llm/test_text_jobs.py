@@ -262,14 +262,45 @@ def test_unseen_words_are_no_likelier_than_words_seen_once():
         assert 0 < mass < 1 <= number and mass / number <= (1 - mass) / tokens * (1 + 1e-9)
 
 
-def test_monotone_sequences_and_trie_return_their_values():
+def test_monotone_sequences_return_and_find_their_values():
     rng = np.random.default_rng(2)
-    for values in (np.zeros(0), np.array([0]), np.sort(rng.integers(0, 1 << 40, 500)), np.arange(100), np.array([5, 5, 5])):
-        assert (ngram_trie.MonotoneSequence.of(values.astype(np.uint64)).decode() == values).all()
-    pairs = np.unique(rng.integers(0, 1 << 63, 300, dtype=np.uint64) & np.uint64(0x0000000F0000FFFF))
-    trie = ngram_trie.PairTrie.of(pairs[::2], np.arange(1, len(pairs[::2]) + 1))
-    found = trie.look_up(pairs)
-    assert (found[::2] > 0).all() and (found[1::2] == 0).all()
+    for values in (np.array([0]), np.sort(rng.integers(0, 1 << 40, 500)), np.arange(100), np.array([5, 5, 5]), np.array([2**64 - 1]),
+                   np.unique(rng.integers(0, 1 << 64, 3000, dtype=np.uint64)), np.arange(0, 1 << 62, 1 << 56)):
+        values = values.astype(np.uint64)
+        coded = ngram_trie.MonotoneSequence.of(values)
+        assert (coded.get(np.arange(len(values))) == values).all()
+        assert (values[coded.find(values)] == values).all()
+        others = np.setdiff1d(np.concatenate([values + np.uint64(1), rng.integers(0, 1 << 64, 200, dtype=np.uint64)]), values)
+        assert (coded.find(others) == -1).all()
+
+
+def test_trie_holds_its_pairs_and_no_others():
+    rng = np.random.default_rng(2)
+    pairs = np.unique(rng.integers(0, 1 << 63, 3000, dtype=np.uint64) & np.uint64(0x0000000F0000FFFF))
+    rarity = rng.integers(1, 256, len(pairs[::2])).astype(np.uint8)
+    found = ngram_trie.PairTrie.of(pairs[::2], rarity).look_up(pairs)
+    assert (found[::2] == rarity).all() and (found[1::2] == 0).all()
+    assert (ngram_trie.PairTrie.of(pairs[:0], rarity[:0]).look_up(pairs) == 0).all()
+
+
+def test_pair_scores_equal_a_plain_count_in_any_cut(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(ngram_trie, "PART_TOKENS", 2000)
+    docs = [(r[0], i % 7 == 2, r[1]) for i, r in enumerate(rows)]
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for _, _, t in docs]
+    learned = [t for t, d in zip(texts, docs) if not d[1]]
+    single = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip(["\n", *t], t))
+    tokens, seen = sum(single.values()), Counter(single.values())
+    unseen, number = ngram_trie.unseen_words(seen[1], seen[2], tokens)
+
+    def score(before, word):
+        alone = (1 - unseen) * single[word] / tokens if single[word] else unseen / number
+        return math.log10(0.4 * pairs[before, word] / single[before] + 0.6 * alone if single[before] else alone)
+
+    found = ngram_trie.score_texts(spark.createDataFrame(docs, "doc_id long, held_out boolean, text string").repartition(3)).collect()
+    wanted = {d[0]: sum(map(score, ["\n", *t], t)) for t, d in zip(texts, docs)}
+    # Probabilities are kept in steps of a twentieth of a decade.
+    assert len(found) == len(rows) and all(abs(r.score - wanted[r.doc_id]) <= 0.06 * r.n_tokens for r in found)
 
 
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark, tmp_path):

@@ -4,20 +4,22 @@ The model is a trie: words, and under each word the words that follow it.  It
 is cut into parts by the hash of its n-grams, so it grows with the corpus and no
 machine holds it whole.  Each part keeps its levels as monotone sequences in
 Elias-Fano code: the contexts, where each context's successors begin, and the
-successors relative to their context.  Probabilities are quantised to one byte.
+successors relative to their context, each with its smoothed probability in one
+byte.  Look-ups search the encoded levels as they are.
 
-Documents are read once, in blocks.  A block sends every distinct n-gram once
-to the part that owns it, with its count in training texts, and gets the
-model's value back.
+Documents are read once, in blocks.  A block asks the parts about its distinct
+words, then about its distinct word pairs: it sends each n-gram once to the part
+that owns it, with its count in training texts, and gets the model's value back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +28,17 @@ from tillroll.llm.stored import held_out, keep
 from tillroll.llm.text_batches import LOWER, NOT_SPACE, mix, slices, utf8, words
 from tillroll.sources.tables import read_table
 
-BLOCK_TOKENS = 1 << 20
-PART_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 19
+PART_TOKENS = 1 << 20
 # Share of a word pair's own frequency in the smoothed probability; the rest is the word's.
 PAIR_SHARE = 0.4
-# Steps of the quantised logarithm (base 10) of a frequency.
+# Steps of a quantised logarithm (base 10); one byte spans 12 decades.
 STEPS = 20
-START, END = (np.uint64(x) for x in (1, 2))  # stand for words before the first and after the last
+END = np.uint64(2)  # stands after the last word of a text, and so before the first word of the next
+LOOK_UPS = 1 << 18  # values searched at a time
 
 _BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, counts array<int>, words binary, codes binary"
-_GRAMS = "part int, block long, size int, grams binary, counts binary"
+_GRAMS = "part int, block long, grams binary, counts binary, hints binary"
 _VALUES = "part int, block long, size int, found binary, types long, singles long, doubles long, tokens long"
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
            "score double")
@@ -45,14 +48,44 @@ def _names(schema: str) -> list[str]:
     return [f.split()[0] for f in schema.split(", ")]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers in compressed form; bytes of equal weight lie together, as most high ones are zero."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def quantise(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 1 up as one byte each, in even steps of their logarithm; never 0."""
+    return np.minimum(np.log10(numbers) * STEPS + 1.5, 255).astype(np.uint8)
+
+
+def restore(codes: np.ndarray) -> np.ndarray:
+    return 10 ** ((codes.astype(float) - 1) / STEPS)
+
+
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_ONES = _BITS.sum(axis=1, dtype=np.uint8)
+# Place of the k-th one bit of each byte.
+_PLACE = np.argsort(1 - _BITS, axis=1, kind="stable")
+
+
 @dataclass
 class MonotoneSequence:
-    """Rising integers in Elias-Fano code: low bits packed, high bits as gaps in a bit string."""
+    """Rising integers in Elias-Fano code: low bits packed, high bits as gaps in a bit string.
+
+    The i-th number sets bit (its high part + i), so the zeros part the numbers by their high parts.
+    """
 
     size: int
     low_bits: int
-    low: np.ndarray
-    high: np.ndarray
+    highest: int
+    low: np.ndarray  # with 9 spare bytes, so that every number can be read as a whole word
+    high: np.ndarray  # rows of 8 bytes
+    ones: np.ndarray  # one bits before each row
 
     @classmethod
     def of(cls, values: np.ndarray) -> "MonotoneSequence":
@@ -61,50 +94,91 @@ class MonotoneSequence:
         bits = max(0, (top // max(1, len(values))).bit_length() - 1)
         wide = np.frombuffer(values.astype(">u8").tobytes(), np.uint8).reshape(-1, 8)
         low = np.packbits(np.unpackbits(wide, axis=1)[:, 64 - bits:])
-        marks = np.zeros((top >> bits) + len(values) + 1, bool)
+        marks = np.zeros(((top >> bits) + len(values) + 1 + 63) // 64 * 64, bool)
         marks[(values >> np.uint64(bits)).astype(np.int64) + np.arange(len(values))] = True
-        return cls(len(values), bits, low, np.packbits(marks))
-
-    def decode(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.high))[:self.size] - np.arange(self.size)
-        low = np.zeros((self.size, 64), np.uint8)
-        low[:, 64 - self.low_bits:] = np.unpackbits(self.low)[:self.size * self.low_bits].reshape(self.size, self.low_bits)
-        return high.astype(np.uint64) << np.uint64(self.low_bits) | np.packbits(low, axis=1).view(">u8").ravel().astype(np.uint64)
+        high = np.packbits(marks).reshape(-1, 8)
+        ones = np.cumsum(_ONES[high].sum(axis=1, dtype=np.int64))
+        return cls(len(values), bits, top >> bits, np.append(low, np.zeros(9, np.uint8)), high, np.append(0, ones[:-1]))
+
+    def _select(self, number: np.ndarray, zeros: bool = False) -> np.ndarray:
+        """Place of the one bit (or zero bit) with each number, counted from 0."""
+        before = np.arange(len(self.ones)) * 64 - self.ones if zeros else self.ones
+        row = np.searchsorted(before, number, side="right") - 1
+        left = number - before[row]
+        data = self.high[row] ^ np.uint8(255 if zeros else 0)
+        upto = np.cumsum(_ONES[data], axis=1, dtype=np.uint8)
+        byte = (upto <= left[:, None]).sum(axis=1)
+        each = np.arange(len(row))
+        left = left - np.where(byte > 0, upto[each, byte - 1], 0)
+        return row * 64 + byte * 8 + _PLACE[data[each, byte], left]
+
+    def _low(self, place: np.ndarray) -> np.ndarray:
+        if not self.low_bits:
+            return np.zeros(len(place), np.uint64)
+        first = place * self.low_bits
+        words = np.ndarray(len(self.low) - 7, ">u8", self.low, strides=(1,))
+        shift = (first & 7).astype(np.uint64)
+        whole = words[first >> 3].astype(np.uint64) << shift | self.low[(first >> 3) + 8] >> (np.uint64(8) - shift)
+        return whole >> np.uint64(64 - self.low_bits)
+
+    def get(self, place: np.ndarray) -> np.ndarray:
+        """The numbers at the given places."""
+        high = (self._select(place) - place).astype(np.uint64)
+        return high << np.uint64(self.low_bits) | self._low(place)
+
+    def find(self, values: np.ndarray, first: np.ndarray | int = 0, stop: np.ndarray | int | None = None) -> np.ndarray:
+        """The place of each value between ``first`` and ``stop``, or -1: a binary search among equal high parts."""
+        high = np.minimum(values >> np.uint64(self.low_bits), np.uint64(self.highest)).astype(np.int64)
+        low = values & np.uint64((1 << self.low_bits) - 1)
+        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), zeros=True) - high + 1, 0)
+        end = np.minimum(self._select(high, zeros=True) - high, self.size if stop is None else stop)
+        a, b = np.maximum(start, first), end.copy()
+        open_ = np.flatnonzero(a < b)
+        while len(open_):
+            middle = (a[open_] + b[open_]) // 2
+            less = self._low(middle) < low[open_]
+            a[open_[less]], b[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[a[open_] < b[open_]]
+        found = np.flatnonzero((a < end) & (values >> np.uint64(self.low_bits) <= np.uint64(self.highest)))
+        found = found[self._low(a[found]) == low[found]]
+        out = np.full(len(values), -1)
+        out[found] = a[found]
+        return out
 
 
 @dataclass
 class PairTrie:
-    """Contexts and their successors (32-bit word hashes) with a quantised frequency for each pair."""
+    """Contexts and their successors with a quantised smoothed probability for each pair.
+
+    A pair is a 64-bit code: 32 bits tell the context, 32 bits the successor relative to this very context.
+    """
 
     contexts: MonotoneSequence
     pointers: MonotoneSequence
     successors: MonotoneSequence
-    frequencies: np.ndarray
+    rarities: np.ndarray
 
     @classmethod
-    def of(cls, pairs: np.ndarray, counts: np.ndarray) -> "PairTrie":
-        """From sorted distinct pairs, context in the upper half, and their counts."""
+    def of(cls, pairs: np.ndarray, rarities: np.ndarray) -> "PairTrie":
+        """From sorted distinct pairs and their rarities, the quantised inverse of their probabilities."""
         context, successor = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
         first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(pairs)])
         rank = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(pairs))))
         return cls(MonotoneSequence.of(context[first]), MonotoneSequence.of(np.append(first, len(pairs))),
-                   MonotoneSequence.of(rank << np.uint64(32) | successor), (np.log10(counts) * STEPS + 1.5).astype(np.uint8))
+                   MonotoneSequence.of(rank << np.uint64(32) | successor), rarities)
 
     def look_up(self, pairs: np.ndarray) -> np.ndarray:
-        """The quantised frequency of each sorted pair, 0 where the model lacks it."""
-        found = np.zeros(len(pairs), np.uint8)
-        contexts, pointers, successors = self.contexts.decode(), self.pointers.decode(), self.successors.decode()
-        if not len(contexts):
-            return found
-        context = pairs >> np.uint64(32)
-        rank = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        # Successors are searched relative to their context, within the range its pointers give.
-        place = np.searchsorted(successors, rank.astype(np.uint64) << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF))
-        inside = (contexts[rank] == context) & (place < pointers[rank + 1])
-        place = np.minimum(place, len(successors) - 1)
-        inside &= successors[place] & np.uint64(0xFFFFFFFF) == pairs & np.uint64(0xFFFFFFFF)
-        found[inside] = self.frequencies[place[inside]]
-        return found
+        """The rarity of each pair, 0 where the model lacks it."""
+        out = np.zeros(len(pairs), np.uint8)
+        for some in range(0, len(pairs), LOOK_UPS):
+            part = pairs[some:some + LOOK_UPS]
+            rank = self.contexts.find(part >> np.uint64(32))
+            known = np.flatnonzero(rank >= 0)
+            rank = rank[known]
+            place = self.successors.find(rank.astype(np.uint64) << np.uint64(32) | part[known] & np.uint64(0xFFFFFFFF),
+                                         self.pointers.get(rank).astype(np.int64), self.pointers.get(rank + 1).astype(np.int64))
+            out[some + known[place >= 0]] = self.rarities[place[place >= 0]]
+        return out
 
 
 def read_blocks(docs: DataFrame) -> DataFrame:
@@ -118,17 +192,17 @@ def read_blocks(docs: DataFrame) -> DataFrame:
             waiting.append((part.column("doc_id").to_pylist(), part.column("held_out").to_pylist(), np.diff(found.first) + 1,
                             np.insert(np.maximum(found.hash, 3), found.first[1:], END)))
             tokens += len(waiting[-1][3])
-            if tokens >= BLOCK_TOKENS // 2:
-                yield pack(number, waiting)
+            if tokens >= BLOCK_TOKENS:
+                yield row(number, waiting)
                 number, waiting, tokens = number + 1, [], 0
         if waiting:
-            yield pack(number, waiting)
+            yield row(number, waiting)
 
-    def pack(number: int, waiting: list[tuple]) -> pa.RecordBatch:
+    def row(number: int, waiting: list[tuple]) -> pa.RecordBatch:
         ids, held, counts, hashes = zip(*waiting)
         coded = pa.array(np.concatenate(hashes)).dictionary_encode()
         values = [number, sum(ids, []), sum(held, []), np.concatenate(counts), coded.dictionary.to_numpy().tobytes(),
-                  coded.indices.to_numpy().astype(np.uint32).tobytes()]
+                  pack(coded.indices.to_numpy().astype(np.uint32))]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], _names(_BLOCK))
 
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
@@ -136,98 +210,107 @@ def read_blocks(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class BlockGrams:
-    """A block's distinct words and pairs, ordered by the part of the model that owns them."""
+class Block:
+    """The tokens of a block of texts as numbers of its distinct words."""
 
-    counts: np.ndarray
-    train: np.ndarray  # of each token
-    word: np.ndarray  # number of each token's word among the distinct words
-    before: np.ndarray  # the same for the word before it; -1 at the start of a text
-    pair: np.ndarray  # number of each token's pair among the distinct pairs
-    grams: dict[int, np.ndarray]
-    parts: dict[int, np.ndarray]
+    number: int
+    counts: np.ndarray  # tokens of each text
+    words: np.ndarray
+    token: np.ndarray
+    train: np.ndarray  # whether each token is in a training text
 
     @classmethod
-    def of(cls, row: dict, parts: int) -> "BlockGrams":
-        hashes, codes = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["codes"], np.uint32).astype(np.int64)
+    def of(cls, row: dict) -> "Block":
         counts = np.array(row["counts"])
-        order, owner = _by_part(hashes, np.arange(len(hashes)), parts)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        word = place[codes]
-        before = np.append(-1, word[:-1])
-        before[np.cumsum(counts) - counts] = -1
-        distinct, pair = np.unique((before + 1) * (len(hashes) + 1) + word, return_inverse=True)
-        ordered = np.append(START, hashes[order])
-        context, successor = ordered[distinct // (len(hashes) + 1)], ordered[distinct % (len(hashes) + 1) + 1]
-        pairs = mix(context) & np.uint64(0xFFFFFFFF00000000) | mix(successor) >> np.uint64(32)
-        pair_order, pair_owner = _by_part(pairs, np.argsort(pairs), parts)
-        place = np.empty(len(pairs), np.int64)
-        place[pair_order] = np.arange(len(pairs))
-        return cls(counts, np.repeat(~np.array(row["held_out"]), counts), word, before, place[pair],
-                   {1: hashes[order], 2: pairs[pair_order]}, {1: owner, 2: pair_owner})
-
-
-def _by_part(grams: np.ndarray, order: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """``order`` rearranged so that the grams of each part are together, and the part of each."""
-    owner = (mix(grams[order]) % np.uint64(parts)).astype(np.int32)
-    again = np.argsort(owner, kind="stable")
-    return order[again], owner[again]
-
-
-def send_grams(blocks: DataFrame, parts: int) -> DataFrame:
-    """One row per block, part and n-gram size: the block's distinct n-grams and their counts in training texts."""
+        return cls(row["block"], counts, np.frombuffer(row["words"], np.uint64), unpack(row["codes"], np.uint32).astype(np.int64),
+                   np.repeat(~np.array(row["held_out"]), counts))
+
+    def before(self) -> np.ndarray:
+        """The word before each token; before a text's first word stands the end of a text."""
+        word = np.append(0, self.token[:-1])
+        word[np.cumsum(self.counts) - self.counts] = np.flatnonzero(self.words == END)[0]
+        return word
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The codes of the distinct pairs, both their words, and the number of each token's pair."""
+        distinct, pair = np.unique(self.before() * len(self.words) + self.token, return_inverse=True)
+        context, successor = distinct // len(self.words), distinct % len(self.words)
+        ahead = mix(self.words[context])
+        return ahead & np.uint64(0xFFFFFFFF00000000) | mix(ahead + self.words[successor]) >> np.uint64(32), context, successor, pair
+
+
+def _by_part(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that owns each gram, and the order that brings the grams of each part together."""
+    owner = (mix(grams) % np.uint64(parts)).astype(np.int64)
+    return owner, np.argsort(owner, kind="stable")
+
+
+def ask(block: int, grams: np.ndarray, counts: np.ndarray, hints: np.ndarray, parts: int) -> pa.Table:
+    """One row for each part that owns some of the block's distinct ``grams``."""
+    owner, order = _by_part(grams, parts)
+    owners, first = np.unique(owner[order], return_index=True)
+    cuts = [order[a:b] for a, b in zip(first, np.append(first[1:], len(order)))]
+    return pa.table([pa.array(owners, pa.int32()), pa.array([block] * len(cuts), pa.int64()),
+                     *(pa.array([turn(values[c]) for c in cuts], pa.binary())
+                       for values, turn in ((grams, np.ndarray.tobytes), (counts.astype(np.uint32), pack), (hints, pack)))],
+                    names=_names(_GRAMS))
 
+
+def answers_of(grams: np.ndarray, answers: pa.Table, size: int, kind: type, parts: int) -> np.ndarray:
+    """The values that the parts returned for the block's ``grams``, in their order."""
+    found = sorted((p, f) for p, s, f in zip(*(answers[c].to_pylist() for c in ("part", "size", "found"))) if s == size)
+    out = np.empty(len(grams), kind)
+    out[_by_part(grams, parts)[1]] = np.concatenate([unpack(f, kind) for _, f in found])
+    return out
+
+
+def ask_for_words(blocks: DataFrame, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                own = BlockGrams.of(row, parts)
-                rows = []
-                for size, numbers in ((1, own.word), (2, own.pair)):
-                    grams, owner = own.grams[size], own.parts[size]
-                    counts = np.bincount(numbers[own.train], minlength=len(grams)).astype(np.uint32)
-                    cuts = np.searchsorted(owner, np.arange(parts + 1))
-                    rows += [(p, row["block"], size, grams[a:b].tobytes(), counts[a:b].tobytes())
-                             for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], _names(_GRAMS))
-
-    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    return blocks.mapInArrow(send, _GRAMS)
+                own = Block.of(batch.slice(i, 1).to_pylist()[0])
+                counts = np.bincount(own.token[own.train], minlength=len(own.words))
+                yield from ask(own.number, own.words, counts, np.zeros(len(counts), np.uint16), parts).to_batches()
 
+    return blocks.mapInArrow(send, _GRAMS)
 
-def answer_grams(table: pa.Table) -> pa.Table:
-    """Build one part's levels for one n-gram size from all blocks' counts, and look every block's n-grams up.
 
-    Words get their exact counts, pairs their quantised frequencies.  The first
-    row carries the part's totals: distinct words, words seen once and twice, and tokens.
-    """
+def _merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """A part's distinct grams, their counts in all blocks, their hints, and where each block's grams are among them."""
     grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
-    every = np.concatenate(grams)
-    order = np.argsort(every, kind="stable")
-    new = np.flatnonzero(np.append(True, every[order][1:] != every[order][:-1]))
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-    totals = np.add.reduceat(counts[order].astype(np.int64), new)
-    known = totals > 0
-    distinct, totals = every[order][new][known], totals[known]
-    sums = [0, 0, 0, 0]
-    if table["size"][0].as_py() == 1:
-        found = np.zeros(len(every), np.int64)
-        number = np.cumsum(known) - 1
-        spread = np.repeat(np.where(known, number, -1), np.diff(np.append(new, len(every))))
-        found[order] = np.append(totals, 0)[spread]
-        answers = np.split(found, np.cumsum([len(g) for g in grams])[:-1])
-        sums = [len(totals), int((totals == 1).sum()), int((totals == 2).sum()), int(totals.sum())]
-    else:
-        trie = PairTrie.of(distinct, totals)
-        flat = np.empty(len(every), np.uint8)
-        flat[order] = trie.look_up(every[order])
-        answers = np.split(flat, np.cumsum([len(g) for g in grams])[:-1])
-    first = [[s] + [0] * (len(grams) - 1) for s in sums]
-    return pa.table([table["part"], table["block"], table["size"], pa.array([a.tobytes() for a in answers], pa.binary()),
+    distinct, first, number = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+    counts = np.concatenate([unpack(c, np.uint32) for c in table["counts"].to_pylist()])
+    hints = np.concatenate([unpack(h, np.uint16) for h in table["hints"].to_pylist()])[first]
+    return distinct, np.bincount(number, counts).astype(np.int64), hints, number, np.cumsum([len(g) for g in grams])[:-1]
+
+
+def _answer(table: pa.Table, size: int, found: np.ndarray, cuts: list[int], sums: list[int]) -> pa.Table:
+    first = [[s] + [0] * (len(table) - 1) for s in sums]
+    return pa.table([table["part"], table["block"], pa.array([size] * len(table), pa.int32()),
+                     pa.array([pack(f) for f in np.split(found, cuts)], pa.binary()),
                      *(pa.array(f, pa.int64()) for f in first)], names=_names(_VALUES))
 
 
+def count_words(table: pa.Table) -> pa.Table:
+    """The counts of all blocks' words in one part of the model.
+
+    The first row carries the part's totals: distinct words, words seen once and twice, and tokens.
+    """
+    _, counts, _, number, cuts = _merge(table)
+    sums = [int((counts > 0).sum()), int((counts == 1).sum()), int((counts == 2).sum()), int(counts.sum())]
+    return _answer(table, 1, counts[number], cuts, sums)
+
+
+def rate_pairs(table: pa.Table) -> pa.Table:
+    """Build one part's trie from all blocks' pairs and look every block's pairs up in it."""
+    distinct, counts, hints, number, cuts = _merge(table)
+    known = counts > 0
+    total, ahead, word = counts[known], restore(hints[known] >> 8), restore(hints[known] & 255)
+    smoothed = PAIR_SHARE * total / np.maximum(ahead, total) + (1 - PAIR_SHARE) / word
+    trie = PairTrie.of(distinct[known], quantise(1 / smoothed))
+    return _answer(table, 2, trie.look_up(distinct)[number], cuts, [0, 0, 0, 0])
+
+
 def unseen_words(singles: int, doubles: int, tokens: int) -> tuple[float, float]:
     """The probability of meeting any word never seen, and the estimated number of words that share it.
 
@@ -239,43 +322,55 @@ def unseen_words(singles: int, doubles: int, tokens: int) -> tuple[float, float]
     return first / (tokens + 1), max(estimate, first * tokens / max(tokens + 1 - first, 1), 1.0)
 
 
+def _word_probability(counts: np.ndarray, singles: int, doubles: int, tokens: int) -> np.ndarray:
+    unseen, number = unseen_words(singles, doubles, tokens)
+    return np.where(counts > 0, (1 - unseen) * counts / max(tokens, 1), unseen / number)
+
+
+def _ask_for_pairs(row: dict, answers: pa.Table, parts: int, types: int, *seen: int) -> pa.Table:
+    """Send a block's pairs, each with the quantised count of its context and rarity of its word."""
+    own = Block.of(row)
+    words = answers_of(own.words, answers, 1, np.int64, parts)
+    pairs, context, successor, pair = own.pairs()
+    ahead, word = quantise(np.maximum(words, 1)), quantise(1 / _word_probability(words, *seen))
+    hints = ahead[context].astype(np.uint16) << 8 | word[successor]
+    return ask(own.number, pairs, np.bincount(pair[own.train], minlength=len(pairs)), hints, parts)
+
+
 def _score_block(row: dict, answers: pa.Table, parts: int, types: int, singles: int, doubles: int, tokens: int) -> pa.Table:
-    own = BlockGrams.of(row, parts)
-    answers = answers.sort_by("part")
-    values = {size: np.frombuffer(b"".join(b for s, b in zip(answers["size"].to_pylist(), answers["found"].to_pylist())
-                                           if s == size), kind) for size, kind in ((1, np.int64), (2, np.uint8))}
-    count = values[1][own.word].astype(float)
+    own = Block.of(row)
+    words = answers_of(own.words, answers, 1, np.int64, parts)
+    pairs, context, successor, pair = own.pairs()
+    rarity = answers_of(pairs, answers, 2, np.uint8, parts)
+    # A pair that the trie lacks leaves its word the share that pairs do not use.
+    rest = np.where(words[context] > 0, 1 - PAIR_SHARE, 1) * _word_probability(words, singles, doubles, tokens)[successor]
+    score = np.log10(np.where(rarity > 0, 1 / restore(rarity), rest))[pair]
+    base = np.log10((words + 1) / (tokens + types + 1))[own.token]
     starts = np.cumsum(own.counts) - own.counts
-    unseen, number = unseen_words(singles, doubles, tokens)
-    single = np.where(count > 0, (1 - unseen) * count / max(tokens, 1), unseen / number)
-    quantised = values[2][own.pair]
-    together = np.where(quantised > 0, 10 ** ((quantised.astype(float) - 1) / STEPS), 0)
-    ahead = np.where(own.before < 0, 0, values[1][own.before]).astype(float)
-    share = np.where(ahead > 0, PAIR_SHARE, 0)
-    probability = share * np.minimum(together / np.maximum(ahead, 1), 1) + (1 - share) * single
-    base = np.log10((count + 1) / (tokens + types + 1))
-    held = pa.array(row["held_out"], pa.bool_())
-    return pa.table([pa.array(row["doc_ids"], pa.int64()), held, own.counts.astype(np.int64),
-                     np.add.reduceat((count > 0).astype(np.int64), starts), np.full(len(starts), tokens),
-                     np.add.reduceat(base, starts), np.add.reduceat(np.log10(probability), starts)], names=_names(_SCORES))
+    return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"], pa.bool_()), own.counts.astype(np.int64),
+                     np.add.reduceat((words[own.token] > 0).astype(np.int64), starts), np.full(len(starts), tokens),
+                     np.add.reduceat(base, starts), np.add.reduceat(score, starts)], names=_names(_SCORES))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores of ``docs`` (doc_id, held_out, text) by a model of those not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score
-    (single words, add-one) and score (word pairs), both log10.
+    (single words, add-one) and score (word pairs), both log10.  A null text
+    counts as empty and repeated rows each count; no documents give no rows.
     """
     blocks = keep(read_blocks(docs), "word_blocks")
-    tokens = blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
-    parts = tokens // 4 // PART_TOKENS + 1
-    answers = keep(send_grams(blocks, parts).groupBy("part", "size").applyInArrow(answer_grams, _VALUES), "model_values")
-    sums = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "singles", "doubles", "tokens"))).first()
+    tokens = blocks.agg(F.sum(F.expr("aggregate(counts, 0L, (a, b) -> a + b)"))).first()[0] or 0
+    parts = tokens // PART_TOKENS + 1
+    words = keep(ask_for_words(blocks, parts).groupBy("part").applyInArrow(count_words, _VALUES), "word_counts")
+    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "singles", "doubles", "tokens"))).first()
 
-    def score(block: pa.Table, values: pa.Table) -> pa.Table:
-        return _score_block(block.to_pylist()[0], values, parts, *sums)
+    def per_block(values: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
+            lambda block, own: step(block.to_pylist()[0], own, parts, *sums), schema)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    pairs = keep(per_block(words, _ask_for_pairs, _GRAMS).groupBy("part").applyInArrow(rate_pairs, _VALUES), "pair_values")
+    return per_block(words.union(pairs), _score_block, _SCORES)
 
 
 def run_ngram_trie(spark: SparkSession, data_dir: str) -> DataFrame:
