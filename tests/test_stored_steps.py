@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tillroll.plans.ingest import load_units
+from tillroll.sources.landing import read_landing
 
 
 def test_loading_computes_batches_and_lines_once(spark, tmp_path):
@@ -22,3 +23,10 @@ def test_loading_computes_batches_and_lines_once(spark, tmp_path):
     _, loaded = load_units(spark, units, batches, lines, str(tmp_path))
     assert [tuple(r) for r in loaded["categories"].collect()] == [(1, 7, "Tea")]
     assert seen.value == 3
+
+
+def test_landed_lines_do_not_read_the_files_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    _, lines = read_landing(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text("id\n2\n")
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["id", "1"]
