@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tillroll.plans.identity import connected_components
 from tillroll.plans.ingest import load_units
 from tillroll.sources.landing import read_landing
 
@@ -30,3 +31,11 @@ def test_landed_lines_do_not_read_the_files_again(spark, tmp_path):
     _, lines = read_landing(spark, str(tmp_path))
     (tmp_path / "a.csv").write_text("id\n2\n")
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["id", "1"]
+
+
+def test_components_of_a_long_chain(spark):
+    order = [i * 37 % 101 for i in range(101)]
+    chain = [(max(pair), min(pair)) for pair in zip(order, order[1:])]
+    edges = spark.createDataFrame([*chain, (205, 201), (205, 203)], "src bigint, dst bigint")
+    labels = sorted(map(tuple, connected_components(edges).collect()))
+    assert labels == [(i, 0) for i in range(101)] + [(201, 201), (203, 201), (205, 201)]

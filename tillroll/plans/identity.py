@@ -2,9 +2,10 @@
 
 Two customer ids are linked when a row of each has the same normal email, or
 the same normal first and last name together with the same signup day.
-Groups are the connected components of those links, found with iterative
-minimum-label propagation plus pointer jumping, each round a pair of joins
-and a partial aggregate, with lineage cut at every round.
+Groups are the connected components of those links.  Each round moves links to
+the smallest vertex near them, first those of larger neighbours, then those of
+smaller ones, until every component is a star around its smallest id.  So long
+chains take few rounds, and the links never outgrow the input.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def _star_edges(members: DataFrame, key: list[str]) -> DataFrame:
 
 
 def customer_links(customers: DataFrame) -> DataFrame:
-    """Undirected link edges (src, dst), both directions, distinct."""
+    """Distinct link edges (src, dst), each from the larger id to the smaller."""
     rows = customers.where(F.col("customer_id").isNotNull())
     by_email = _star_edges(rows.where(F.col("email").isNotNull())
                            .select("customer_id", normal_email("email").alias("email_norm")),
@@ -48,30 +49,27 @@ def customer_links(customers: DataFrame) -> DataFrame:
              .where(F.col("f").isNotNull() & (F.col("f") != "") & F.col("l").isNotNull() &
                     (F.col("l") != "") & F.col("d").isNotNull()))
     by_name = _star_edges(named, ["f", "l", "d"])
-    edges = by_email.unionByName(by_name)
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return by_email.unionByName(by_name).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(vertex, label) where label is the smallest vertex of its component."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.groupBy(F.col("src").alias("v"))
-                         .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    """(v, label) where label is the smallest vertex of v's component, for edges from a larger to a smaller vertex."""
+    links = cut_lineage(edges.select(F.col("src").alias("v"), F.col("dst").alias("to")))
     while True:
-        # Each vertex takes the smallest label among its neighbours and itself.
-        neighbour = (edges.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
-                     .groupBy(F.col("src").alias("v")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(neighbour, "v", "left")
-                   .select("v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        jump = stepped.select(F.col("v").alias("label"), F.col("label").alias("jl"))
-        new = cut_lineage(stepped.join(jump, "label", "left")
-                          .select("v", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+        # Finished once every vertex has one link, to a vertex without any.
+        ends = links.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        loose = ends.where("n > 1").select("v").union(links.select(F.col("to").alias("v")).join(ends, "v", "left_semi"))
+        if loose.isEmpty():
+            return links.select("v", F.col("to").alias("label")).union(links.select("to", "to").distinct())
+        # The larger neighbours of each vertex move to its smallest neighbour, or to itself if that is smaller.
+        both = links.union(links.select("to", "v"))
+        nearest = both.groupBy("v").agg(F.least(F.min("to"), F.col("v")).alias("least"))
+        moved = cut_lineage(both.where(F.col("to") > F.col("v")).join(nearest, "v")
+                            .select(F.col("to").alias("v"), F.col("least").alias("to")).distinct())
+        # Then each vertex and its smaller neighbours move to the smallest of them.
+        lowest = moved.groupBy("v").agg(F.min("to").alias("least"))
+        others = moved.join(lowest, "v").where(F.col("to") != F.col("least")).select(F.col("to").alias("v"), "least")
+        links = cut_lineage(others.union(lowest).distinct().toDF("v", "to"))
 
 
 def linked_customer_groups(customers: DataFrame) -> DataFrame:
