@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import global_positions
 from tillroll.plans.identity import connected_components
 from tillroll.plans.ingest import load_units
 from tillroll.sources.landing import read_landing
@@ -33,6 +34,12 @@ def test_landed_lines_do_not_read_the_files_again(spark, tmp_path):
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["id", "1"]
 
 
+def test_positions_are_kept_in_a_compressed_table(spark):
+    numbered = global_positions(spark.range(100).select((99 - F.col("id")).alias("id")), [F.col("id")])
+    assert all(name.endswith(".parquet") for name in numbered.inputFiles()) and numbered.inputFiles()
+    assert sorted(map(tuple, numbered.collect())) == [(i, i + 1) for i in range(100)]
+
+
 def test_components_of_a_long_chain(spark):
     order = [i * 37 % 101 for i in range(101)]
     chain = [(max(pair), min(pair)) for pair in zip(order, order[1:])]
