@@ -127,6 +127,21 @@ def test_lateness_limit_closes_each_day_once(spark, scratch):
         (dt.date(2025, 1, 1), 2, 3, D("7.50")), (dt.date(2025, 1, 2), 1, 1, D("5.00"))]
 
 
+def test_state_is_cut_by_cores(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1, 12)  # one made-up order
+    spark.createDataFrame([(1, 7, "2025-01-01", None, at)], orders.HEADERS).coalesce(1).write.parquet(f"{tmp_path}/h/0")
+    spark.createDataFrame([(10, 1, 50, 2, D("3.00"), at)], orders.ITEMS).coalesce(1).write.parquet(f"{tmp_path}/i/0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        orders.watermarked_daily_revenue(spark, f"{tmp_path}/h", f"{tmp_path}/i", f"{tmp_path}/job")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "job/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == incremental.LEAST_STATE_PARTS
+
+
 def test_resent_file_replaces_its_drop(spark, scratch):
     # Made-up drop whose customers file comes again without the customer that an order names.
     texts = [("customers.csv", ["customer_id,first_name", "1,Ada", "2,Bo"]),
