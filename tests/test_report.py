@@ -54,3 +54,13 @@ def test_monthly_runs_match_single_runs(spark):
         got = sorted((r for r in monthly if r.as_of == as_of), key=lambda r: r["rank"])
         assert [(r.customer_id, r.total_orders, r.total_items, r.total_spent, r.last_order_date,
                  r.favorite_category) for r in got] == want
+
+
+def test_few_totals_are_ranked(spark):
+    # Two runs; the best spends of the first are tied, and the second has fewer customers than wanted.
+    rows = spark.range(5000).selectExpr("DATE'2025-01-01' AS as_of", "id AS customer_id",
+                                        "CAST(least(id, 4990) AS decimal(22,2)) AS total_spent")
+    rows = rows.union(spark.sql("SELECT DATE'2025-02-01', 7L, CAST(0 AS decimal(22,2))"))
+    left = [(r.as_of.month, r.customer_id) for r in report.within_reach(rows, 3).collect()]
+    assert {c for month, c in left if month == 1} >= set(range(4990, 5000))
+    assert (2, 7) in left and len(left) < 50

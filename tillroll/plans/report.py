@@ -370,16 +370,34 @@ def month_firsts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+# Customers are dealt into so many groups per wanted row to find a spend that the top list needs.
+GROUPS_PER_ROW = 100
+
+
+def within_reach(totals: DataFrame, n: int) -> DataFrame:
+    """The rows of ``totals`` (as_of, customer_id, total_spent, ...) that can be among the top ``n`` of their as_of.
+
+    Customers are dealt into groups.  The ``n``-th highest of the groups' best
+    spends is reached by ``n`` customers, so nobody below it is needed, and few
+    rows are left to be sorted.
+    """
+    group = F.pmod(F.xxhash64("customer_id"), F.lit(GROUPS_PER_ROW * n)).alias("group")
+    best = totals.groupBy("as_of", group).agg(F.max("total_spent").alias("best"))
+    place = F.row_number().over(Window.partitionBy("as_of").orderBy(F.col("best").desc()))
+    least = best.withColumn("place", place).where(F.col("place") == n).select("as_of", F.col("best").alias("least"))
+    return (totals.join(F.broadcast(least), "as_of", "left")
+            .where(F.col("least").isNull() | (F.col("total_spent") >= F.col("least"))).drop("least"))
+
+
 def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None = None,
                           months: int = DEFAULT_MONTHS, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The flagship report for each as_of date, in one pass over the data.
 
     A day counts for all runs up to the last one whose cutoff it passes.  Lines
-    are summed per customer and number of such runs, and only these sums, at
-    most one per run, are sent to each run they count for.  The
-    top ``n`` per run is taken with a ranked filter that Spark evaluates as a
-    per-task top-n before its shuffle; favourites are computed only for the
-    customers that made a top list.
+    are summed per customer and number of such runs, and running sums of these
+    give each customer's totals for whole spans of runs.  Only totals that can
+    reach a top list are ranked, and favourites are computed only for the
+    customers that made one.
     """
     dates = sorted(as_of_dates or month_firsts(MONTHLY_FIRST_AS_OF, MONTHLY_LAST_AS_OF))
     runs = F.array(*[F.lit(d) for d in dates])
@@ -402,16 +420,22 @@ def top_customers_monthly(tables: ShopTables, as_of_dates: list[dt.date] | None
 
     spans = (order_rollup(spender).groupBy("customer_id", n_runs(F.col("day")).alias("n_runs"))
              .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
-                  F.sum("spent").alias("spent"), F.max("day").alias("day")))
-    totals = (spans.select("*", as_of())
-              .groupBy("as_of", "customer_id")
-              .agg(F.sum("orders").cast("bigint").alias("total_orders"),
-                   F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items"),
-                   F.coalesce(F.sum("spent"), zero_money()).cast(MONEY_SUM).alias("total_spent"),
-                   F.max("day").alias("last_order_date"))
-              .join(ids, "customer_id"))
+                  F.sum("spent").alias("spent"), F.max("day").alias("day"))
+             .where("n_runs > 0").join(ids, "customer_id"))
+    # The totals of a run are the sums over all spans that reach it; they hold back to the next shorter span.
+    falling = Window.partitionBy("customer_id").orderBy(F.col("n_runs").desc())
+    reaching = falling.rowsBetween(Window.unboundedPreceding, 0)
+    shorter = F.coalesce(F.lead("n_runs").over(falling), F.lit(0))
+    totals = cut_lineage(spans.select(
+        "customer_id", (shorter + 1).alias("first_run"), (F.col("n_runs") - shorter).alias("runs"),
+        F.sum("orders").over(reaching).cast("bigint").alias("total_orders"),
+        F.coalesce(F.sum("items").over(reaching), F.lit(0)).cast("bigint").alias("total_items"),
+        F.coalesce(F.sum("spent").over(reaching), zero_money()).cast(MONEY_SUM).alias("total_spent"),
+        F.max("day").over(reaching).alias("last_order_date")))
+    totals = totals.select(F.explode(F.slice(runs, F.col("first_run"), F.col("runs"))).alias("as_of"),
+                           *[c for c in totals.columns if c not in ("first_run", "runs")])
     rank = F.row_number().over(Window.partitionBy("as_of").orderBy(*_spend_order()))
-    top = totals.withColumn("rank", rank).where(F.col("rank") <= n).transform(cut_lineage)
+    top = within_reach(totals, n).withColumn("rank", rank).where(F.col("rank") <= n).transform(cut_lineage)
 
     # Favourites only for customers on some top list (at most n per run).
     listed = top.select("customer_id").distinct()
