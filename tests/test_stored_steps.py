@@ -1,8 +1,11 @@
 """Steps that several later ones read are computed once."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import global_positions
+from tillroll.plans import identity
 from tillroll.plans.identity import connected_components
 from tillroll.plans.ingest import load_units
 from tillroll.sources.landing import read_landing
@@ -46,3 +49,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([*chain, (205, 201), (205, 203)], "src bigint, dst bigint")
     labels = sorted(map(tuple, connected_components(edges).collect()))
     assert labels == [(i, 0) for i in range(101)] + [(201, 201), (203, 201), (205, 201)]
+
+
+def test_linked_vertices_are_merged_and_not_carried_along(spark, monkeypatch):
+    stored, store = [], identity.cut_lineage
+    monkeypatch.setattr(identity, "cut_lineage", lambda df: stored.append(store(df)) or stored[-1])
+    draw = random.Random(5)
+    pairs = {(max(p), min(p)) for p in (draw.sample(range(1500), 2) for _ in range(3000))}
+    labels = connected_components(spark.createDataFrame(sorted(pairs), "src bigint, dst bigint"))
+    assert labels.where("label = 0").count() > 1400
+    assert sum(table.count() for table in stored) < 4 * len(pairs)

@@ -2,15 +2,18 @@
 
 Two customer ids are linked when a row of each has the same normal email, or
 the same normal first and last name together with the same signup day.
-Groups are the connected components of those links.  Each round moves links to
-the smallest vertex near them, first those of larger neighbours, then those of
-smaller ones, until every component is a star around its smallest id.  So long
-chains take few rounds, and the links never outgrow the input.
+Groups are the connected components of those links.  Each round merges every
+vertex into one of its neighbours and goes on with the links between merged
+vertices, until none is left.  So each round has much less to do than the one
+before, also when most customers are linked to each other in the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import valid_day
@@ -29,8 +32,9 @@ def _star_edges(members: DataFrame, key: list[str]) -> DataFrame:
     A star per group gives the same components as linking all pairs, with one
     edge per member instead of one per pair.
     """
-    members = members.select(*key, "customer_id").distinct()
-    centers = members.groupBy(*key).agg(F.min("customer_id").alias("center"))
+    # Most keys belong to one customer and link nothing, so their rows need no partner.
+    centers = (members.groupBy(*key).agg(F.min("customer_id").alias("center"), F.max("customer_id").alias("_last"))
+               .where("center < _last").drop("_last"))
     return (members.join(centers, key)
             .where(F.col("customer_id") != F.col("center"))
             .select(F.col("customer_id").alias("src"), F.col("center").alias("dst")))
@@ -38,38 +42,51 @@ def _star_edges(members: DataFrame, key: list[str]) -> DataFrame:
 
 def customer_links(customers: DataFrame) -> DataFrame:
     """Distinct link edges (src, dst), each from the larger id to the smaller."""
-    rows = customers.where(F.col("customer_id").isNotNull())
-    by_email = _star_edges(rows.where(F.col("email").isNotNull())
-                           .select("customer_id", normal_email("email").alias("email_norm")),
-                           ["email_norm"])
-    first = F.lower(strip_unicode("first_name"))
-    last = F.lower(strip_unicode("last_name"))
-    named = (rows.select("customer_id", first.alias("f"), last.alias("l"),
-                         valid_day("created_at").alias("d"))
-             .where(F.col("f").isNotNull() & (F.col("f") != "") & F.col("l").isNotNull() &
-                    (F.col("l") != "") & F.col("d").isNotNull()))
+    # Stored, since the normal forms cost more than all else here and are read several times.
+    rows = cut_lineage(customers.where(F.col("customer_id").isNotNull())
+                       .select("customer_id", normal_email("email").alias("email_norm"), F.lower(strip_unicode("first_name")).alias("f"),
+                               F.lower(strip_unicode("last_name")).alias("l"), valid_day("created_at").alias("d")))
+    by_email = _star_edges(rows.where(F.col("email_norm").isNotNull()), ["email_norm"])
+    named = rows.where(F.col("f").isNotNull() & (F.col("f") != "") & F.col("l").isNotNull() & (F.col("l") != "") & F.col("d").isNotNull())
     by_name = _star_edges(named, ["f", "l", "d"])
     return by_email.unionByName(by_name).distinct()
 
 
+def _merge_neighbours(links: DataFrame, order: Callable[[str], Column]) -> tuple[DataFrame, DataFrame]:
+    """Merge each vertex of ``links`` (v, to) into the first by ``order`` among itself and its neighbours.
+
+    Returns where each vertex went (v, at), and the links left between different merged vertices.
+    """
+    both = links.union(links.select("to", "v"))
+    near = both.groupBy("v").agg(F.min(order("to")).alias("first"), F.min_by("to", order("to")).alias("to"))
+    moves = cut_lineage(near.select("v", F.when(order("v") < F.col("first"), F.col("v")).otherwise(F.col("to")).alias("at")))
+    ends = moves.select(F.col("v").alias("to"), F.col("at").alias("to_at"))
+    left = links.join(moves, "v").join(ends, "to").where("at != to_at")
+    return moves, cut_lineage(left.select(F.greatest("at", "to_at").alias("v"), F.least("at", "to_at").alias("to")).distinct())
+
+
+def _follow(moves: DataFrame, later: DataFrame) -> DataFrame:
+    """Where the vertices of ``moves`` are after the ``later`` moves too; a vertex without links by then stays."""
+    later = later.select(F.col("v").alias("at"), F.col("at").alias("_next"))
+    return moves.join(later, "at", "left").select("v", F.coalesce("_next", "at").alias("at"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(v, label) where label is the smallest vertex of v's component, for edges from a larger to a smaller vertex."""
+    """(v, label) where label is the smallest vertex of v's component."""
     links = cut_lineage(edges.select(F.col("src").alias("v"), F.col("dst").alias("to")))
-    while True:
-        # Finished once every vertex has one link, to a vertex without any.
-        ends = links.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        loose = ends.where("n > 1").select("v").union(links.select(F.col("to").alias("v")).join(ends, "v", "left_semi"))
-        if loose.isEmpty():
-            return links.select("v", F.col("to").alias("label")).union(links.select("to", "to").distinct())
-        # The larger neighbours of each vertex move to its smallest neighbour, or to itself if that is smaller.
-        both = links.union(links.select("to", "v"))
-        nearest = both.groupBy("v").agg(F.least(F.min("to"), F.col("v")).alias("least"))
-        moved = cut_lineage(both.where(F.col("to") > F.col("v")).join(nearest, "v")
-                            .select(F.col("to").alias("v"), F.col("least").alias("to")).distinct())
-        # Then each vertex and its smaller neighbours move to the smallest of them.
-        lowest = moved.groupBy("v").agg(F.min("to").alias("least"))
-        others = moved.join(lowest, "v").where(F.col("to") != F.col("least")).select(F.col("to").alias("v"), "least")
-        links = cut_lineage(others.union(lowest).distinct().toDF("v", "to"))
+    # At first vertices go to smaller ones, so the smallest of each component is among those that remain.
+    first, links = _merge_neighbours(links, F.col)
+    remaining = first.select(F.col("at").alias("v"), "at").distinct()
+    rounds = []
+    while not links.isEmpty():
+        # An order drawn anew in each round also shortens chains of rising ids by a constant share.
+        moves, links = _merge_neighbours(links, lambda c, n=len(rounds): F.xxhash64(F.col(c), F.lit(n)))
+        rounds.append(moves)
+    if rounds:
+        ends = cut_lineage(_follow(remaining, reduce(lambda later, moves: _follow(moves, later), reversed(rounds))))
+        labels = ends.groupBy("at").agg(F.min("v").alias("label"))
+        first = _follow(first, ends.join(labels, "at").select("v", F.col("label").alias("at")))
+    return first.withColumnRenamed("at", "label")
 
 
 def linked_customer_groups(customers: DataFrame) -> DataFrame:
