@@ -27,6 +27,11 @@ def test_states_follow_each_other_without_gaps(spark):
         (2, 1, None, None, at(9), None), keyless, keyless], key=str)
 
 
+def test_profile_sorts_small_numbers_by_value(spark):
+    row = profile.column_profile(spark.createDataFrame([(1e-8,), (3e-9,)], "x double"), "t").first()
+    assert (row.min_value, row.max_value, row.top_value) == ("3.0E-9", "1.0E-8", "3.0E-9")
+
+
 def test_profile_of_odd_columns(spark):
     rows = [(10, "b"), (9, "B"), (9, "  "), (None, ""), (10, None), (100, "b")]
     table = spark.createDataFrame(rows, "k long, t string")

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, TimestampNTZType, TimestampType
 
 from tillroll.functions.text import strip_unicode
 from tillroll.sources.tables import read_table
@@ -14,44 +14,53 @@ from tillroll.sources.tables import read_table
 PROFILED_TABLES = ("categories", "customers", "products", "order_headers", "order_items")
 
 
-def _comparable(field: StructField) -> Column:
-    """A column's value as (number, shown), which sorts numbers by value and everything else by its text.
+def _kind(field: StructField) -> DataType:
+    """The type in which a column's values are counted and sorted: numbers, times and text as stored, others as text."""
+    return field.dataType if isinstance(field.dataType, (NumericType, TimestampType, TimestampNTZType)) else StringType()
 
-    The text of a timestamp has a fixed width, so it sorts by time.
-    """
-    column = F.col(f"`{field.name}`")
-    number = column.cast("decimal(38,6)") if isinstance(field.dataType, NumericType) else F.lit(None).cast("decimal(38,6)")
-    is_time = isinstance(field.dataType, (TimestampType, TimestampNTZType))
-    shown = F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS") if is_time else column.cast("string")
-    blank = strip_unicode(column) == "" if isinstance(field.dataType, StringType) else F.lit(False)
-    return F.struct(F.lit(field.name).alias("column_name"), F.coalesce(blank, F.lit(False)).alias("blank"),
-                    F.when(column.isNotNull(), F.struct(number.alias("number"), shown.alias("shown"))).alias("value"))
+
+def _text(value: Column, kind: DataType) -> Column:
+    is_time = isinstance(kind, (TimestampType, TimestampNTZType))
+    return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS") if is_time else value.cast("string")
 
 
 def column_profile(table: DataFrame, name: str) -> DataFrame:
     """One row per column of ``table``, which is read once.
 
     Every task counts the values it sees before anything is shuffled, so a value
-    that most rows share costs no more than a rare one.
+    that most rows share costs no more than a rare one.  Values keep their types
+    until then, and only those shown are turned into text.
     """
     fields = table.schema.fields
-    counts = (table.select(F.explode(F.array(*[_comparable(f) for f in fields])).alias("_c")).select("_c.*")
-              .groupBy("column_name", "blank", "value").agg(F.count(F.lit(1)).alias("n")))
-    known = F.col("value").isNotNull()
+    kinds = {f"as_{n}": kind for n, kind in enumerate(dict.fromkeys(map(_kind, fields)))}
+
+    def entry(number: int, field: StructField) -> Column:
+        return F.struct(F.lit(number).alias("column_no"), *[
+            (F.col(f"`{field.name}`") if kind == _kind(field) else F.lit(None)).cast(kind).alias(slot) for slot, kind in kinds.items()])
+
+    counts = (table.select(F.inline(F.array(*[entry(n, f) for n, f in enumerate(fields)])))
+              .groupBy("column_no", *kinds).agg(F.count(F.lit(1)).alias("n")))
+    known = reduce(Column.__or__, [F.col(slot).isNotNull() for slot in kinds])
+    value = F.when(known, F.struct(*kinds))
+    texts = [strip_unicode(slot) == "" for slot, kind in kinds.items() if isinstance(kind, StringType)]
+    blank = reduce(Column.__or__, texts, F.lit(False))
     # The least (-n, value) is the most frequent value, ties to the lowest.
-    top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value")))
-    found = counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(~known, F.col("n"))).alias("n_null"), F.sum(F.when(F.col("blank"), F.col("n"))).alias("n_blank"),
-        F.count("value").alias("n_distinct"), F.min("value").alias("least"), F.max("value").alias("most"), top.alias("top"))
-    columns = table.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), value.alias("value"))))
+    found = counts.groupBy("column_no").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(~known, F.col("n"))).alias("n_null"), F.sum(F.when(blank, F.col("n"))).alias("n_blank"),
+        F.count(value).alias("n_distinct"), F.min(value).alias("least"), F.max(value).alias("most"), top.alias("top"))
+    columns = table.sparkSession.createDataFrame([(n, f.name) for n, f in enumerate(fields)], "column_no int, column_name string")
 
     def count(column: str) -> Column:
         return F.coalesce(F.col(column), F.lit(0)).cast("bigint")
 
+    def shown(path: str) -> Column:
+        return F.coalesce(*[_text(F.col(f"{path}.{slot}"), kind) for slot, kind in kinds.items()])
+
     # A table without rows still has its columns.
-    return columns.join(found, "column_name", "left").select(
+    return columns.join(found, "column_no", "left").select(
         F.lit(name).alias("table_name"), "column_name", *[count(c).alias(c) for c in ("n_rows", "n_null", "n_blank", "n_distinct")],
-        F.col("least.shown").alias("min_value"), F.col("most.shown").alias("max_value"), F.col("top.value.shown").alias("top_value"),
+        shown("least").alias("min_value"), shown("most").alias("max_value"), shown("top.value").alias("top_value"),
         F.coalesce(-F.col("top.n"), F.lit(0)).cast("bigint").alias("top_count"))
 
 
